@@ -47,18 +47,25 @@ def _with_group_key(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list
 
 def prefix_positions(df: DataFrame, keys: Sequence[str], order_col: str, weight: Column | str | None = None,
                      tiebreak: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS,
-                     bucket_col: Column | None = None) -> tuple[DataFrame, DataFrame]:
+                     bucket_col: Column | None = None, in_task_limit: int | None = None
+                     ) -> tuple[DataFrame, DataFrame]:
     """Exclusive running total of ``weight`` within ``keys`` in ``order_col`` (then ``tiebreak``) order.
 
     Returns ``(rows, ranges)``: ``rows`` is ``df`` plus ``_bucket`` and ``_before`` (total weight
     of the rows ordered before the row); ``ranges`` has ``keys, _bucket, _bstart, _btotal``.
     ``order_col`` must be numeric. When ``bucket_col`` is given (any expression monotone in
-    the order, such as the top bits of a uniform hash) it replaces the quantile bounds.
+    the order, such as the top bits of a uniform hash) it replaces the quantile bounds. When
+    ``in_task_limit`` is given and no group has more rows than that (checked with one small
+    aggregation), every group is one range and no bounds are computed.
     """
     no_keys = not keys
     df, keys = _with_group_key(df, keys)
     w = F.lit(1).cast("long") if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
     df = df.withColumn("_w", w.cast("long"))
+    if bucket_col is None and in_task_limit is not None:
+        widest = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_r")).agg(F.max("_r")).first()[0] or 0
+        if widest <= in_task_limit:
+            bucket_col = F.lit(0)
     if bucket_col is not None:
         df = df.withColumn("_bucket", bucket_col.cast("int"))
     else:
