@@ -24,6 +24,42 @@ BATCH_KEYS = ["batch_date"]
 FEATURE_ORDER = {f: i for i, f in enumerate(loan.FEATURES)}
 
 
+# DuckDB SQL for the categorical tests: per daily batch and feature, cells over baseline and batch
+# categories (``f`` baseline frequency, ``c`` batch count, ``n`` batch non-null count).
+CATEGORICAL_CELLS_CTE = f"""{loan.CURRENT_APPLICATIONS_CTE},
+freq AS (SELECT feature, v AS category, count(*) / sum(count(*)) OVER (PARTITION BY feature) AS f
+         FROM base_cat WHERE v IS NOT NULL GROUP BY feature, v),
+n AS (SELECT batch_date, feature, count(v) AS n FROM bat_cat GROUP BY ALL),
+cnt AS (SELECT batch_date, feature, v AS category, count(*) AS c FROM bat_cat WHERE v IS NOT NULL GROUP BY ALL),
+grid AS (SELECT n.batch_date, n.feature, freq.category, freq.f FROM n JOIN freq USING (feature)),
+cells AS (SELECT coalesce(g.batch_date, k.batch_date) AS batch_date, coalesce(g.feature, k.feature) AS feature,
+                 g.f, coalesce(k.c, 0) AS c
+          FROM grid g FULL OUTER JOIN cnt k
+            ON g.batch_date = k.batch_date AND g.feature = k.feature AND g.category = k.category)"""
+
+CATEGORICAL_PSI_SQL = f"""
+WITH {CATEGORICAL_CELLS_CTE}
+SELECT batch_date, feature,
+       CASE WHEN any_value(n) = 0 THEN 0.0 ELSE greatest(0.0, sum((c / n - coalesce(f, 1e-4))
+            * ln((c / n + 1e-4) / (coalesce(f, 1e-4) + 1e-4)))) END AS psi
+FROM cells JOIN n USING (batch_date, feature) GROUP BY batch_date, feature
+"""
+
+CHI_SQUARE_SQL = f"""
+WITH {CATEGORICAL_CELLS_CTE},
+agg AS (SELECT batch_date, feature, any_value(n) AS n, sum(f) AS fsum, sum(CASE WHEN f IS NULL THEN c ELSE 0 END) AS u,
+               count(f) AS k, list(struct_pack(f := f, c := c)) AS cl
+        FROM cells JOIN n USING (batch_date, feature) GROUP BY batch_date, feature),
+e AS (SELECT *, (fsum + CASE WHEN u > 0 THEN 1e-4 ELSE 0 END) AS t FROM agg)
+SELECT batch_date, feature, n,
+       CASE WHEN n >= 5 AND k > 0 THEN
+         list_sum(list_transform(list_filter(cl, x -> x.f IS NOT NULL), x -> (x.c - x.f * n / t) ^ 2 / (x.f * n / t)))
+         + CASE WHEN u > 0 THEN (u - 1e-4 * n / t) ^ 2 / (1e-4 * n / t) ELSE 0 END END AS chi2_stat,
+       CASE WHEN n >= 5 AND k > 0 THEN CAST(k + CASE WHEN u > 0 THEN 1 ELSE 0 END - 1 AS INTEGER) END AS dof
+FROM e
+"""
+
+
 @dataclass
 class DriftContext:
     current: DataFrame

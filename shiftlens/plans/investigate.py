@@ -17,6 +17,21 @@ from shiftlens.sources.tables import read_table
 
 KEYS = PD.BATCH_KEYS
 
+FEATURE_IMPORTANCES_SQL = """
+WITH e AS (SELECT model_version, unnest(importances, recursive := true) FROM model_registry)
+SELECT model_version, feature, importance,
+       CASE WHEN sum(importance) OVER (PARTITION BY model_version) <> 0
+            THEN importance / sum(importance) OVER (PARTITION BY model_version) END AS share
+FROM e
+"""
+
+TOP_CATEGORY_SQL = f"""
+WITH {loan.CURRENT_APPLICATIONS_CTE},
+cnt AS (SELECT batch_date, feature, v, count(*) AS c FROM bat_cat WHERE v IS NOT NULL GROUP BY ALL)
+SELECT batch_date, feature, arg_min(v, (-c, v)) AS top_category, 100.0 * max(c) / sum(c) AS top_pct
+FROM cnt GROUP BY batch_date, feature
+"""
+
 
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each registered model's importances by input name with each input's share of the total."""

@@ -65,3 +65,25 @@ def batches(cur: DataFrame) -> DataFrame:
 def labelled(cur: DataFrame) -> DataFrame:
     """Rows with a known label, as ``label`` 0/1."""
     return cur.withColumn("label", encode_label(F.col(LABEL))).where(F.col("label").isNotNull())
+
+
+def _unpivot_sql(source: str, keys: str, cols: list[str], cast: str) -> str:
+    return " UNION ALL ".join(
+        f"SELECT {keys}'{c}' AS feature, CAST({c} AS {cast}) AS v FROM {source}" for c in cols)
+
+
+# DuckDB SQL (tables registered as views under their names) for the standard row selections:
+# current applications, the pre-2025 baseline and the 2025 daily batches, with long forms.
+CURRENT_APPLICATIONS_CTE = (
+    "cur AS (SELECT Loan_ID, Gender, Married, Dependents, Education, Self_Employed, "
+    + ", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in NUMERIC)
+    + ", Property_Area, Loan_Status, branch_id, channel, applied_at, received_at, revision FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY Loan_ID ORDER BY revision DESC) AS rn FROM applications) "
+    "WHERE rn = 1), "
+    "base AS (SELECT * FROM cur WHERE applied_at < TIMESTAMP '2025-01-01'), "
+    "bat AS (SELECT *, CAST(applied_at AS DATE) AS batch_date FROM cur "
+    "WHERE applied_at >= TIMESTAMP '2025-01-01' AND applied_at < TIMESTAMP '2026-01-01'), "
+    f"base_num AS ({_unpivot_sql('base', '', NUMERIC, 'DOUBLE')}), "
+    f"base_cat AS ({_unpivot_sql('base', '', CATEGORICAL, 'VARCHAR')}), "
+    f"bat_cat AS ({_unpivot_sql('bat', 'batch_date, ', CATEGORICAL, 'VARCHAR')})"
+)

@@ -13,6 +13,75 @@ from shiftlens.sources.tables import read_table
 SWEEP_THRESHOLDS = [round(0.05 * k, 2) for k in range(1, 20)]
 
 
+# DuckDB SQL: distinct requests with a score and a known label of the application's current revision.
+SCORED_ROWS_CTE = f"""{loan.CURRENT_APPLICATIONS_CTE},
+labels AS (SELECT Loan_ID, CASE WHEN regexp_replace(Loan_Status, '^\\s+|\\s+$', '', 'g') IN ('Y', '1') THEN 1
+                               WHEN regexp_replace(Loan_Status, '^\\s+|\\s+$', '', 'g') IN ('N', '0') THEN 0 END AS label
+           FROM cur),
+req AS (SELECT DISTINCT * FROM score_log),
+scored AS (SELECT r.*, l.label, CAST(r.score >= r.threshold AS INTEGER) AS predicted
+           FROM req r JOIN labels l USING (Loan_ID) WHERE r.score IS NOT NULL AND l.label IS NOT NULL)"""
+
+CONFUSION_MATRIX_SQL = f"""
+WITH {SCORED_ROWS_CTE}
+SELECT model_version, count_if(label = 0 AND predicted = 0) AS tn, count_if(label = 0 AND predicted = 1) AS fp,
+       count_if(label = 1 AND predicted = 0) AS fn, count_if(label = 1 AND predicted = 1) AS tp
+FROM scored GROUP BY model_version
+"""
+
+CLASSIFICATION_METRICS_SQL = f"""
+WITH {SCORED_ROWS_CTE},
+c AS (SELECT model_version, count_if(label = 0 AND predicted = 0) AS tn, count_if(label = 0 AND predicted = 1) AS fp,
+             count_if(label = 1 AND predicted = 0) AS fn, count_if(label = 1 AND predicted = 1) AS tp
+      FROM scored GROUP BY model_version)
+SELECT model_version,
+       CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0.0 END AS precision,
+       CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0.0 END AS recall,
+       CASE WHEN 2 * tp + fp + fn > 0 THEN 2 * tp / (2 * tp + fp + fn) ELSE 0.0 END AS f1_score,
+       CASE WHEN tp + tn + fp + fn > 0 THEN (tp + tn) / (tp + tn + fp + fn) ELSE 0.0 END AS accuracy
+FROM c
+"""
+
+ROC_AUC_SQL = f"""
+WITH {SCORED_ROWS_CTE},
+per AS (SELECT model_version, score, count_if(label = 1) AS pos, count_if(label = 0) AS neg
+        FROM scored GROUP BY model_version, score),
+run AS (SELECT *, coalesce(sum(neg) OVER (PARTITION BY model_version ORDER BY score
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM per)
+SELECT model_version, sum(pos) AS positives, sum(neg) AS negatives,
+       CASE WHEN sum(pos) > 0 AND sum(neg) > 0 THEN sum(pos * (below + neg / 2.0)) / (sum(pos) * sum(neg)) END AS roc_auc
+FROM run GROUP BY model_version
+"""
+
+PREDICT_THRESHOLD_SQL = """
+SELECT DISTINCT request_id, model_version, score, threshold,
+       CASE WHEN score IS NULL THEN NULL WHEN score >= threshold THEN 1 ELSE 0 END AS prediction
+FROM score_log
+"""
+
+PREDICTION_TABLE_SQL = f"""
+WITH {SCORED_ROWS_CTE}
+SELECT request_id, Loan_ID, model_version, CASE WHEN label = 1 THEN 'Y' ELSE 'N' END AS actual,
+       CASE WHEN predicted = 1 THEN 'Y' ELSE 'N' END AS predicted,
+       round(100 * score, 2) AS pct_y, round(100 * (1 - score), 2) AS pct_n
+FROM scored
+"""
+
+THRESHOLD_SWEEP_SQL = f"""
+WITH {SCORED_ROWS_CTE},
+t AS (SELECT round(0.05 * k, 2) AS threshold FROM range(1, 20) r(k)),
+c AS (SELECT model_version, threshold, count_if(label = 1 AND score >= threshold) AS tp,
+             count_if(label = 0 AND score >= threshold) AS fp, count_if(label = 0 AND score < threshold) AS tn,
+             count_if(label = 1 AND score < threshold) AS fn
+      FROM scored, t GROUP BY model_version, threshold)
+SELECT model_version, threshold, tp, fp, tn, fn,
+       CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0.0 END AS precision,
+       CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0.0 END AS recall,
+       CASE WHEN 2 * tp + fp + fn > 0 THEN 2 * tp / (2 * tp + fp + fn) ELSE 0.0 END AS f1_score
+FROM c
+"""
+
+
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per request_id: retried requests are logged as identical rows and count once."""
     return read_table(spark, data_dir, "score_log").distinct()

@@ -14,6 +14,78 @@ from shiftlens.sources import baselines as stored
 from shiftlens.sources.tables import read_table
 
 
+CURRENT_APPLICATIONS_SQL = f"WITH {loan.CURRENT_APPLICATIONS_CTE} SELECT * FROM cur"
+
+ENCODE_LABEL_SQL = """
+SELECT DISTINCT Loan_ID, revision, Loan_Status,
+       CASE WHEN regexp_replace(Loan_Status, '^\\s+|\\s+$', '', 'g') IN ('Y', '1') THEN 1
+            WHEN regexp_replace(Loan_Status, '^\\s+|\\s+$', '', 'g') IN ('N', '0') THEN 0 END AS label
+FROM applications
+"""
+
+CLASS_DISTRIBUTION_SQL = f"""
+WITH {loan.CURRENT_APPLICATIONS_CTE}
+SELECT Loan_Status, count(*) AS count,
+       round(100.0 * count(*) / sum(count(*)) OVER (), 2) AS percent
+FROM cur WHERE Loan_Status IS NOT NULL GROUP BY Loan_Status
+"""
+
+NUMERIC_PROFILE_SQL = f"""
+WITH {loan.CURRENT_APPLICATIONS_CTE}
+SELECT feature, count(*) AS num_samples, count(*) - count(v) AS missing_count, avg(v) AS mean,
+       CASE WHEN count(v) = 1 THEN 0.0 ELSE stddev_samp(v) END AS std, min(v) AS min, max(v) AS max
+FROM base_num GROUP BY feature HAVING count(v) > 0
+"""
+
+QUANTILE_PROFILE_SQL = f"""
+WITH {loan.CURRENT_APPLICATIONS_CTE}
+SELECT feature, quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75,
+       quantile_cont(v, [{", ".join(repr(p) for p in prof.DECILES)}]) AS deciles,
+       quantile_cont(v, [{", ".join(repr(p) for p in prof.PERCENTILES)}]) AS quantiles
+FROM base_num WHERE v IS NOT NULL GROUP BY feature
+"""
+
+CATEGORICAL_PROFILE_SQL = f"""
+WITH {loan.CURRENT_APPLICATIONS_CTE},
+totals AS (SELECT feature, count(*) AS rows, count(v) AS n FROM base_cat GROUP BY feature),
+counts AS (SELECT feature, v AS category, count(*) AS count FROM base_cat WHERE v IS NOT NULL GROUP BY ALL)
+SELECT c.feature, c.category, c.count, c.count / t.n AS frequency,
+       count(*) OVER (PARTITION BY c.feature) AS unique_categories, t.rows - t.n AS missing_count
+FROM counts c JOIN totals t USING (feature)
+"""
+
+
+DROP_MISSING_SQL = f"""
+WITH {loan.CURRENT_APPLICATIONS_CTE}
+SELECT Loan_ID, feature, value FROM (UNPIVOT (SELECT Loan_ID, {", ".join(loan.NUMERIC)} FROM cur)
+                                     ON {", ".join(loan.NUMERIC)} INTO NAME feature VALUE value)
+WHERE value IS NOT NULL
+"""
+
+MISSING_SUMMARY_SQL = """
+SELECT "column", missing FROM (
+  SELECT 'Loan_ID' AS "column", count_if(Loan_ID IS NULL) AS missing FROM applications
+  UNION ALL SELECT 'Gender', count_if(Gender IS NULL) FROM applications
+  UNION ALL SELECT 'Married', count_if(Married IS NULL) FROM applications
+  UNION ALL SELECT 'Dependents', count_if(Dependents IS NULL) FROM applications
+  UNION ALL SELECT 'Education', count_if(Education IS NULL) FROM applications
+  UNION ALL SELECT 'Self_Employed', count_if(Self_Employed IS NULL) FROM applications
+  UNION ALL SELECT 'ApplicantIncome', count_if(ApplicantIncome IS NULL OR isnan(ApplicantIncome)) FROM applications
+  UNION ALL SELECT 'CoapplicantIncome', count_if(CoapplicantIncome IS NULL OR isnan(CoapplicantIncome)) FROM applications
+  UNION ALL SELECT 'LoanAmount', count_if(LoanAmount IS NULL OR isnan(LoanAmount)) FROM applications
+  UNION ALL SELECT 'Loan_Amount_Term', count_if(Loan_Amount_Term IS NULL OR isnan(Loan_Amount_Term)) FROM applications
+  UNION ALL SELECT 'Credit_History', count_if(Credit_History IS NULL OR isnan(Credit_History)) FROM applications
+  UNION ALL SELECT 'Property_Area', count_if(Property_Area IS NULL) FROM applications
+  UNION ALL SELECT 'Loan_Status', count_if(Loan_Status IS NULL) FROM applications
+  UNION ALL SELECT 'branch_id', count_if(branch_id IS NULL) FROM applications
+  UNION ALL SELECT 'channel', count_if(channel IS NULL) FROM applications
+  UNION ALL SELECT 'applied_at', count_if(applied_at IS NULL) FROM applications
+  UNION ALL SELECT 'received_at', count_if(received_at IS NULL) FROM applications
+  UNION ALL SELECT 'revision', count_if(revision IS NULL) FROM applications
+) WHERE missing > 0
+"""
+
+
 def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applications table with its stored schema, every stored row, NaN read as NULL."""
     return loan.applications(spark, data_dir)
