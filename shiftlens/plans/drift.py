@@ -53,7 +53,7 @@ agg AS (SELECT batch_date, feature, any_value(n) AS n, sum(f) AS fsum, sum(CASE
 e AS (SELECT *, (fsum + CASE WHEN u > 0 THEN 1e-4 ELSE 0 END) AS t FROM agg)
 SELECT batch_date, feature, n,
        CASE WHEN n >= 5 AND k > 0 THEN
-         list_sum(list_transform(list_filter(cl, x -> x.f IS NOT NULL), x -> (x.c - x.f * n / t) ^ 2 / (x.f * n / t)))
+         list_sum(list_transform(list_filter(cl, lambda x: x.f IS NOT NULL), lambda x: (x.c - x.f * n / t) ^ 2 / (x.f * n / t)))
          + CASE WHEN u > 0 THEN (u - 1e-4 * n / t) ^ 2 / (1e-4 * n / t) ELSE 0 END END AS chi2_stat,
        CASE WHEN n >= 5 AND k > 0 THEN CAST(k + CASE WHEN u > 0 THEN 1 ELSE 0 END - 1 AS INTEGER) END AS dof
 FROM e

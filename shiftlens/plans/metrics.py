@@ -69,11 +69,11 @@ FROM scored
 
 THRESHOLD_SWEEP_SQL = f"""
 WITH {SCORED_ROWS_CTE},
-t AS (SELECT round(0.05 * k, 2) AS threshold FROM range(1, 20) r(k)),
-c AS (SELECT model_version, threshold, count_if(label = 1 AND score >= threshold) AS tp,
-             count_if(label = 0 AND score >= threshold) AS fp, count_if(label = 0 AND score < threshold) AS tn,
-             count_if(label = 1 AND score < threshold) AS fn
-      FROM scored, t GROUP BY model_version, threshold)
+t AS (SELECT round(0.05 * k, 2) AS cut FROM range(1, 20) r(k)),
+c AS (SELECT model_version, t.cut AS threshold, count_if(label = 1 AND score >= t.cut) AS tp,
+             count_if(label = 0 AND score >= t.cut) AS fp, count_if(label = 0 AND score < t.cut) AS tn,
+             count_if(label = 1 AND score < t.cut) AS fn
+      FROM scored, t GROUP BY model_version, t.cut)
 SELECT model_version, threshold, tp, fp, tn, fn,
        CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0.0 END AS precision,
        CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0.0 END AS recall,

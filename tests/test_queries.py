@@ -66,7 +66,7 @@ def test_job_matches_reference_sql(spark, con, small_dir, name, job, sql, key):
     spark_rows = {tuple(r[k] for k in key): r.asDict() for r in got.collect()}
     want_rows = {}
     for rec in want.to_dict("records"):
-        rec = {k: (None if isinstance(v, float) and math.isnan(v) and k not in ("chi2_stat",) else v)
+        rec = {k: (None if isinstance(v, float) and math.isnan(v) else v)
                for k, v in rec.items()}
         rec = {k: (v.date() if hasattr(v, "date") and k in ("batch_date", "month") else v) for k, v in rec.items()}
         rec = {k: (list(v) if isinstance(v, np.ndarray) else v) for k, v in rec.items()}
