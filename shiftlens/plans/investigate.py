@@ -177,8 +177,12 @@ def incident_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_reports(reports: DataFrame, path: str) -> None:
-    """Store reports partitioned by incident_id; a rerun replaces the incidents it rewrites."""
-    (reports.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Store reports partitioned by incident_id; a rerun replaces the incidents it rewrites.
+
+    Rows are first hash-partitioned on incident_id so each incident folder gets one file from one
+    task instead of a file from every task.
+    """
+    (reports.repartition("incident_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("incident_id").parquet(path))
 
 
@@ -202,7 +206,8 @@ def monitor_batches(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     out = out_dir or job_dir(spark, "monitor")
     inv = _scored(spark, data_dir)
-    dyn = lambda df: df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # one task writes each batch's folder, so a date holds one file rather than one per task
+    dyn = lambda df: df.repartition(*KEYS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     dyn(inv.scores).partitionBy(*KEYS).parquet(f"{out}/scores")
     docs = incident_documents(inv.scores, inv.incidents, KEYS).join(
         inv.incidents.select("incident_id", *KEYS), "incident_id")

@@ -60,10 +60,12 @@ def small_table(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
     through the driver. The local relation has a known, small size, so joins against it are
     broadcast and it is computed once instead of once per consumer.
     """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
+    table = df.limit(max_rows + 1).toArrow()
+    if table.num_rows > max_rows:
         raise ValueError(f"expected at most {max_rows} rows of fitted state, got more")
-    return df.sparkSession.createDataFrame(rows, df.schema)
+    # An Arrow table becomes a LocalRelation whose size the optimizer knows, unlike a list of Rows,
+    # which becomes an RDD scan of unknown size that is read back through Python workers.
+    return df.sparkSession.createDataFrame(table, df.schema)
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
