@@ -35,21 +35,23 @@ def _ks_exact_sf_many(m: int, n: int, hs: np.ndarray) -> np.ndarray:
 
     Walks the anti-diagonals of the (m + 1) x (n + 1) lattice once for all ``hs`` together.
     ``a[t, i]`` is the share of all monotone paths to (i, s - i) that stayed strictly inside the
-    band |i n - j m| < h_t g; shares instead of counts keep every value in [0, 1].
+    band |i n - j m| < h_t g; shares instead of counts keep every value in [0, 1]. Each step
+    rewrites only the current anti-diagonal's columns ``lo..hi`` in place: the next step reads
+    columns ``lo..hi + 1``, and column ``hi + 1`` is still untouched zero, so the cost per step is
+    the diagonal's length, at most ``n + 1``.
     """
     g = math.gcd(m, n)
     bounds = (np.asarray(hs, dtype=np.int64) * g)[:, None]
-    a = np.zeros((len(hs), m + 1))
+    a = np.zeros((len(hs), m + 2))
     a[:, 0] = 1.0
+    idx = np.arange(m + 1, dtype=np.int64)
     for s in range(1, m + n + 1):
         lo, hi = max(0, s - n), min(m, s)
-        i = np.arange(lo, hi + 1)
-        j = s - i
-        from_left = np.where(i >= 1, a[:, np.maximum(i - 1, 0)], 0.0)  # (i - 1, j)
-        from_below = np.where(j >= 1, a[:, i], 0.0)                     # (i, j - 1)
-        vals = (i * from_left + j * from_below) / s
-        inside = np.abs(i * n - j * m)[None, :] < bounds
-        a = np.zeros_like(a)
+        i = idx[lo:hi + 1]
+        # (i - 1, j): column i - 1, or nothing at i = 0; (i, j - 1): column i, still zero at j = 0
+        from_left = a[:, lo - 1:hi] if lo >= 1 else np.concatenate([np.zeros((len(hs), 1)), a[:, 0:hi]], axis=1)
+        vals = (i * from_left + (s - i) * a[:, lo:hi + 1]) / s
+        inside = np.abs(i * (m + n) - s * m)[None, :] < bounds
         a[:, lo:hi + 1] = np.where(inside, vals, 0.0)
     return np.clip(1.0 - a[:, m], 0.0, 1.0)
 

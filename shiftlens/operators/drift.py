@@ -137,6 +137,18 @@ def ks_distance(hist: DataFrame, groups: DataFrame, prep: DataFrame, keys: Seque
                     .otherwise(F.coalesce(F.col("_d"), F.lit(0.0))).alias("ks_stat"))
 
 
+def with_ks_pvalue(ks: DataFrame, out: str = "ks_p_value") -> DataFrame:
+    """``ks`` (with ``ks_stat``, ``m``, ``n``) plus the two-sided KS p-value.
+
+    The score table is small, so adaptive execution would pack it into one or two tasks, while
+    each exact p-value walks a lattice of up to ``(m + n) x min(m, n)`` cells. A repartition to
+    the cluster's parallelism by ``(m, n)`` spreads the walks and keeps rows that share sizes,
+    and so one walk, together; a fixed partition count is not coalesced away.
+    """
+    parts = ks.sparkSession.sparkContext.defaultParallelism
+    return ks.repartition(parts, "m", "n").withColumn(out, ks_pvalue(F.col("ks_stat"), F.col("m"), F.col("n")))
+
+
 def psi_bins(hist: DataFrame, groups: DataFrame, prep: DataFrame, keys: Sequence[str],
              ref_keys: Sequence[str] = ()) -> DataFrame:
     """``keys, ref_keys, feature, bin, count, share, expected``: every bin of every group, empty ones too."""
@@ -243,7 +255,7 @@ def score_batches(batch: DataFrame, num_ref: DataFrame | None, freqs: DataFrame
         ks = ks_distance(hist, groups, prep, keys, ref_keys)
         bins = psi_bins(hist, groups, prep, keys, ref_keys)
         psi = numeric_psi(bins, groups, keys, ref_keys)
-        s = ks.join(psi, gk).withColumn("ks_p_value", ks_pvalue(F.col("ks_stat"), F.col("m"), F.col("n")))
+        s = with_ks_pvalue(ks.join(psi, gk))
         drifted = (F.col("ks_p_value") < ks_p) | (F.col("psi") > psi_max)
         parts.append(s.select(
             *gk, F.lit("numerical").alias("kind"), "n", rnd(F.col("psi")).alias("psi"),

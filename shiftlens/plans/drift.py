@@ -110,12 +110,10 @@ def ks_statistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ks_p_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-sided KS p-value per daily batch and numeric feature (exact up to 10,000 values)."""
-    from shiftlens.functions.pvalues import ks_pvalue
     ctx = context(spark, data_dir)
     hist, groups, prep = _numeric_parts(ctx)
-    ks = D.ks_distance(hist, groups, prep, BATCH_KEYS)
-    return ks.select("batch_date", "feature", "ks_stat",
-                     ks_pvalue(F.col("ks_stat"), F.col("m"), F.col("n")).alias("ks_p_value"))
+    ks = D.with_ks_pvalue(D.ks_distance(hist, groups, prep, BATCH_KEYS))
+    return ks.select("batch_date", "feature", "ks_stat", "ks_p_value")
 
 
 def psi_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
