@@ -192,6 +192,20 @@ def drift_by_region_month(spark: SparkSession, data_dir: str) -> DataFrame:
                     "is_drifted")
 
 
+def drift_by_channel_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift per intake channel and month of 2025 against one shared pre-2025 baseline.
+
+    Problems of one intake path (a broker sending amounts in other units, a mobile form that
+    stops sending a field) show in that channel's batches long before they move the daily mix.
+    """
+    ctx = context(spark, data_dir)
+    b = ctx.batches.withColumn("month", F.trunc("batch_date", "month"))
+    s = D.score_batches(b, ctx.num_ref, ctx.freqs, ctx.cat_features, loan.NUMERIC, loan.CATEGORICAL,
+                        ["channel", "month"])
+    return s.select("channel", "month", "feature", "kind", "n", "psi", "ks_stat", "ks_p_value", "chi2_p_value",
+                    "is_drifted")
+
+
 def approx_numeric_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric PSI from approximate baseline deciles; the edges used are returned with the score."""
     cur = loan.current_table(spark, data_dir)

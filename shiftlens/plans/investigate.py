@@ -176,13 +176,18 @@ def incident_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select(F.get_json_object("json", "$.incident_id").alias("incident_id"), "json")
 
 
+def _write_tasks(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def write_reports(reports: DataFrame, path: str) -> None:
     """Store reports partitioned by incident_id; a rerun replaces the incidents it rewrites.
 
     Rows are first hash-partitioned on incident_id so each incident folder gets one file from one
-    task instead of a file from every task.
+    task instead of a file from every task; the partition count is fixed so that adaptive
+    execution does not pack every folder's writer into one task.
     """
-    (reports.repartition("incident_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (reports.repartition(_write_tasks(reports), "incident_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("incident_id").parquet(path))
 
 
@@ -207,7 +212,7 @@ def monitor_batches(spark: SparkSession, data_dir: str, out_dir: str | None = No
     out = out_dir or job_dir(spark, "monitor")
     inv = _scored(spark, data_dir)
     # one task writes each batch's folder, so a date holds one file rather than one per task
-    dyn = lambda df: df.repartition(*KEYS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    dyn = lambda df: df.repartition(_write_tasks(df), *KEYS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     dyn(inv.scores).partitionBy(*KEYS).parquet(f"{out}/scores")
     docs = incident_documents(inv.scores, inv.incidents, KEYS).join(
         inv.incidents.select("incident_id", *KEYS), "incident_id")

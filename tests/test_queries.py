@@ -113,3 +113,32 @@ def test_numeric_drift_matches_brute_force(spark, con, small_dir):
             else:
                 want = 0.0
             assert psi[(day, f)] == pytest.approx(want, abs=1e-9)
+
+
+def test_channel_month_drift_matches_brute_force(spark, con, small_dir):
+    cur = con.execute("SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY Loan_ID ORDER BY revision DESC) rn "
+                      "FROM applications) WHERE rn = 1").df()
+    base = cur[cur.applied_at < "2025-01-01"]
+    bat = cur[(cur.applied_at >= "2025-01-01") & (cur.applied_at < "2026-01-01")].copy()
+    bat["month"] = bat.applied_at.dt.to_period("M").dt.to_timestamp().dt.date
+    got = {(r.channel, r.month, r.feature): r for r in drift.drift_by_channel_month(spark, small_dir).collect()}
+    groups = list(bat.groupby(["channel", "month"]))
+    assert {(c, m) for (c, m), _ in groups} == {(k[0], k[1]) for k in got}
+    for f in ["ApplicantIncome", "LoanAmount"]:
+        v = base[f].dropna().to_numpy(dtype=float)
+        v = v[~np.isnan(v)]
+        ref = np.percentile(v, np.arange(101))
+        raw = np.percentile(v, np.arange(11) * 10)
+        edges = [raw[0]]
+        for r in raw[1:]:
+            edges.append(r if r > edges[-1] else edges[-1] + 1e-5)
+        for (channel, month), g in groups:
+            x = g[f].to_numpy(dtype=float)
+            x = x[~np.isnan(x)]
+            row = got[(channel, month, f)]
+            assert row.n == len(x)
+            assert row.ks_stat == pytest.approx(round(brute_ks(ref, x), 5), abs=1e-5)
+            if len(x):
+                a = np.histogram(x, bins=edges)[0] / len(x)
+                want = max(0.0, float(np.sum((a - 0.1) * np.log((a + 1e-4) / (0.1 + 1e-4)))))
+                assert row.psi == pytest.approx(round(want, 5), abs=1e-5)
