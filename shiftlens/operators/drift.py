@@ -30,7 +30,6 @@ KS_P_THRESHOLD = 0.05
 PSI_THRESHOLD = 0.20
 CHI2_P_THRESHOLD = 0.05
 MIN_CHI2_N = 5
-MAX_REF_POINTS = 4096
 
 
 def _group_keys(keys: Sequence[str], ref_keys: Sequence[str]) -> list[str]:
@@ -85,8 +84,6 @@ def numeric_histogram(batch: DataFrame, ref: DataFrame, cols: Sequence[str], key
     sizes = prep.agg(F.max(F.size("_u")).alias("u"), F.max(F.size("edges")).alias("e")).first()
     max_u = max(1, sizes["u"] or 1)
     max_e = max(1, sizes["e"] or 1)
-    if max_u > MAX_REF_POINTS or max_e > MAX_REF_POINTS:
-        raise ValueError(f"reference samples are limited to {MAX_REF_POINTS} points")
     shared = [k for k in ref_keys if k in keys]
     long_df = to_long(batch, keys, present).join(slim, [*shared, "feature"])
     long_df = search_sorted(long_df, "_u", "value", "_a", max_u, strict=True)
@@ -197,7 +194,9 @@ def categorical_scores(batch: DataFrame, freqs: DataFrame, cat_features: DataFra
     Chi-square has a cell per baseline category plus one pooled cell for unseen values (expected
     ``eps * n``), expectations rescaled to total ``n``; it is NULL below ``MIN_CHI2_N`` values or
     without baseline frequencies. With E_i = f_i n / T (T the sum of expected shares) the
-    statistic is ``T / n * sum(o_i^2 / f_i) - n``, one pass over the cells.
+    statistic is ``T / n * sum(o_i^2 / f_i) - n``, so only categories that occur in a batch need a cell.
+    The PSI of a batch without values is a sum over the baseline alone; each category that occurs
+    changes it by the difference between its terms.
     """
     present = [c for c in cols if c in batch.columns]
     gk = _group_keys(keys, ref_keys)
@@ -205,22 +204,19 @@ def categorical_scores(batch: DataFrame, freqs: DataFrame, cat_features: DataFra
     feats = cat_features.select(*ref_keys, "feature").distinct()
     groups = value_counts(batch, present, keys).join(F.broadcast(feats), [*shared, "feature"])
     counts = category_counts(batch, present, keys).join(F.broadcast(feats), [*shared, "feature"])
-    base = groups.select(*gk, "n").join(freqs.select(*ref_keys, "feature", "category", "frequency"),
-                                        [*ref_keys, "feature"])
-    cells = base.join(counts, [*gk, "category"], "full_outer").join(
-        groups.select(*gk, F.col("n").alias("_n")), gk)
-    n = F.col("_n").cast("double")
-    o = F.coalesce(F.col("count"), F.lit(0)).cast("double")
-    a = F.when(n > 0, o / n).otherwise(F.lit(0.0))
-    e = F.coalesce(F.col("frequency"), F.lit(eps))
+    freqs = freqs.select(*ref_keys, "feature", "category", "frequency")
+    absent = psi_term(F.lit(0.0), F.col("frequency"), eps)
+    base = freqs.groupBy(*ref_keys, "feature").agg(
+        F.sum(absent).alias("_absent"), F.sum("frequency").alias("_fsum"), F.count("frequency").alias("_kseen"))
+    o = F.col("count").cast("double")
     seen = F.col("frequency").isNotNull()
-    agg = cells.groupBy(*gk).agg(
-        F.sum(psi_term(a, e, eps)).alias("_psi"),
-        F.sum(F.when(seen, F.col("frequency"))).alias("_fsum"),
+    change = psi_term(o / F.col("_n"), F.coalesce("frequency", F.lit(eps)), eps) - F.when(seen, absent).otherwise(0.0)
+    agg = (counts.join(freqs, [*ref_keys, "feature", "category"], "left").join(groups.select(*gk, F.col("n").cast("double").alias("_n")), gk).groupBy(*gk).agg(
+        F.sum(change).alias("_change"),
         F.sum(F.when(seen, o * o / F.col("frequency"))).alias("_s1"),
-        F.sum(F.when(~seen, o)).alias("_unseen"),
-        F.count(F.when(seen, F.lit(1))).alias("_kseen"))
-    out = groups.join(agg, gk, "left")
+        F.sum(F.when(~seen, o)).alias("_unseen")))
+    out = groups.join(agg, gk, "left").join(base, [*ref_keys, "feature"], "left").withColumns({
+        "_psi": F.coalesce("_absent", F.lit(0.0)) + F.coalesce("_change", F.lit(0.0)), "_s1": F.coalesce("_s1", F.lit(0.0))})
     nn = F.col("n").cast("double")
     unseen = F.coalesce(F.col("_unseen"), F.lit(0.0))
     has_unseen = unseen > 0

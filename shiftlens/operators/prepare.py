@@ -8,6 +8,7 @@ so it never shuffles.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,7 +20,6 @@ from shiftlens.operators.ranks import exact_quantiles
 
 STATE_SCHEMA = ("feature string, ordinal int, kind string, fill_num double, fill_cat string, mean double, "
                 "scale double, categories array<string>")
-MAX_CATEGORIES = 10_000
 
 
 def median_fills(df: DataFrame, cols: Sequence[str]) -> dict[str, float]:
@@ -28,21 +28,22 @@ def median_fills(df: DataFrame, cols: Sequence[str]) -> dict[str, float]:
     return {r["feature"]: r["q"][0] for r in q.collect()}
 
 
-def mode_fills(df: DataFrame, cols: Sequence[str]) -> tuple[dict[str, str], dict[str, list[str]]]:
-    """Most frequent non-null value per column (ties to the smallest) and the sorted vocabulary."""
+def mode_fills(df: DataFrame, cols: Sequence[str], vocabulary: bool = True) -> tuple[dict[str, str], dict[str, list[str]]]:
+    """Most frequent non-null value per column (ties to the smallest) and, if asked for, the sorted vocabulary.
+
+    One-hot arrays have an element per category, so a vocabulary fits wherever one encoded row does.
+    """
     counts = category_counts(df, cols)
-    sizes = counts.groupBy("feature").count().collect()
-    too_big = [r["feature"] for r in sizes if r["count"] > MAX_CATEGORIES]
-    if too_big:
-        raise ValueError(f"more than {MAX_CATEGORIES} categories in {', '.join(too_big)}; one-hot is not suitable")
-    modes, vocab = {}, {}
-    for r in counts.collect():
-        vocab.setdefault(r["feature"], []).append(r["category"])
-        best = modes.get(r["feature"])
-        if best is None or (-r["count"], r["category"]) < (-best[1], best[0]):
-            modes[r["feature"]] = (r["category"], r["count"])
-    # Python compares str by code point, the order Spark uses for strings.
-    return {f: m[0] for f, m in modes.items()}, {f: sorted(v) for f, v in vocab.items()}
+    best = F.min(F.struct((-F.col("count")).alias("count"), "category")).alias("best")
+    words = F.array_sort(F.collect_set("category")) if vocabulary else F.lit(None).cast("array<string>")
+    rows = counts.groupBy("feature").agg(best, words.alias("categories")).collect()
+    return {r["feature"]: r["best"]["category"] for r in rows}, {r["feature"]: r["categories"] for r in rows}
+
+
+def _indicators(value: Column, categories: list[str]) -> Column:
+    """1.0 at the place of ``value`` among ``categories``, else 0.0; the list enters the plan as one constant."""
+    known = F.from_json(F.lit(json.dumps(categories)), "array<string>")
+    return F.transform(known, lambda c: (c == value).cast("double"))
 
 
 @dataclass
@@ -78,8 +79,7 @@ class FittedPreprocessor:
 
     def one_hot(self, df: DataFrame) -> dict[str, Column]:
         fills = self.filled(df)
-        return {r["feature"]: F.array(*[(fills[r["feature"]] == F.lit(v)).cast("double") for v in r["categories"]])
-                if r["categories"] else F.array().cast("array<double>")
+        return {r["feature"]: _indicators(fills[r["feature"]], r["categories"] or [])
                 for r in self.rows() if r["kind"] == "categorical"}
 
     def vector(self, df: DataFrame) -> Column:
@@ -106,10 +106,12 @@ class Preprocessor:
 
     Mean and population standard deviation are taken after filling; a deviation of 0 scales by
     1. A column with no non-null fit value is dropped. Categories are exact strings sorted by
-    code point, none dropped; a value unseen at fit time encodes as all zeros.
+    code point, none dropped; a value unseen at fit time encodes as all zeros. Without ``one_hot`` only
+    the fills of categorical columns are learned.
     """
 
-    def __init__(self, numeric: Sequence[str], categorical: Sequence[str]):
+    def __init__(self, numeric: Sequence[str], categorical: Sequence[str], one_hot: bool = True):
+        self.vocabulary = one_hot
         self.numeric = list(numeric)
         self.categorical = list(categorical)
         self.fitted: FittedPreprocessor | None = None
@@ -117,7 +119,7 @@ class Preprocessor:
     def fit(self, df: DataFrame) -> FittedPreprocessor:
         spark = df.sparkSession
         medians = median_fills(df, self.numeric) if self.numeric else {}
-        modes, vocab = mode_fills(df, self.categorical) if self.categorical else ({}, {})
+        modes, vocab = mode_fills(df, self.categorical, self.vocabulary) if self.categorical else ({}, {})
         num = [c for c in self.numeric if medians.get(c) is not None]
         rows = []
         if num:

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shiftlens.session import materialize
+
 DEFAULT_BUCKETS = 256
 # A group with at most this many distinct values is small enough for one task's memory.
 IN_TASK_DISTINCT_LIMIT = 1_000_000
@@ -91,29 +93,20 @@ def prefix_positions(df: DataFrame, keys: Sequence[str], order_col: str, weight:
 
 
 def exact_quantiles(long_df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
-                    buckets: int = DEFAULT_BUCKETS, in_task_limit: int = IN_TASK_DISTINCT_LIMIT) -> DataFrame:
+                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Exact linearly interpolated quantiles of ``value`` per ``keys`` group.
 
     For ``n`` non-null values sorted as ``x[0..n-1]`` the quantile at ``p`` sits at ``h = p (n - 1)``
     and is ``x[floor h] + (h - floor h) (x[floor h + 1] - x[floor h])``. Returns ``keys, n, q``
     with ``q`` aligned with ``probs``.
 
-    Values are first counted per distinct value, so repeats cost nothing beyond their count.
-    When every group has at most ``in_task_limit`` distinct values (checked with one small
-    aggregation) each group's counts fit one task and Spark's ``percentile`` with a frequency
-    column finishes in one aggregation; otherwise groups are cut into ranges as described in
-    the module docstring.
+    Values are first counted per distinct value, so repeats cost nothing beyond their count. Groups
+    are cut into ranges as described in the module docstring.
     """
     no_keys = not keys
     long_df, keys = _with_group_key(long_df.where(F.col(value).isNotNull()), keys)
-    counts = long_df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    widest = counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_d")).agg(F.max("_d")).first()[0] or 0
-    if widest <= in_task_limit:
-        out = counts.groupBy(*keys).agg(
-            F.sum("_c").alias("n"),
-            F.percentile(F.col(value).cast("double"), [float(p) for p in probs], F.col("_c")).alias("q"))
-    else:
-        out = _bucketed_quantiles(counts, keys, value, probs, buckets)
+    counts = materialize(long_df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c")))
+    out = _bucketed_quantiles(counts, keys, value, probs, buckets)
     return out.drop("_grp") if no_keys else out
 
 

@@ -16,7 +16,7 @@ from shiftlens.operators.profile import (
     DECILES, approx_quantiles, build_baseline, strict_edges, to_long,
 )
 from shiftlens.plans import loan
-from shiftlens.session import small_table
+from shiftlens.session import materialize, small_table
 from shiftlens.sources import baselines as stored
 from shiftlens.sources.tables import read_table
 
@@ -72,11 +72,11 @@ class DriftContext:
 
 def context(spark: SparkSession, data_dir: str, empirical: bool = False) -> DriftContext:
     """Current applications, 2025 batches and the collected pre-2025 baseline."""
-    cur = loan.current_table(spark, data_dir)
+    cur = loan.current_table(spark, data_dir, [*loan.FEATURES, "applied_at", "branch_id", "channel"])
     base = loan.baseline(cur)
     profile, freqs = build_baseline(base, loan.NUMERIC, loan.CATEGORICAL)
     profile = small_table(profile)
-    freqs = small_table(freqs)
+    freqs = materialize(freqs)
     shares = None
     if empirical:
         ref0 = D.numeric_reference(profile)
@@ -230,21 +230,21 @@ def drift_vs_stored_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     b = loan.batches(cur).withColumn("month", F.trunc("batch_date", "month"))
     docs = read_table(spark, data_dir, "baseline_docs")
     columns = set(cur.columns)
-    feats = small_table(stored.strict_profiles(docs).select("baseline_id", "feature", "kind"))
+    feats = materialize(stored.strict_profiles(docs).select("baseline_id", "feature", "kind"))
     rows = feats.collect()
     numeric = sorted({r["feature"] for r in rows if r["kind"] == "numerical" and r["feature"] in columns})
     categorical = sorted({r["feature"] for r in rows if r["kind"] == "categorical" and r["feature"] in columns})
     parts = []
     if numeric:
         # A missing min or max falls back to the month's own range, so the reference is per month.
-        brange = small_table(to_long(b, ["month"], numeric).groupBy("month", "feature").agg(
+        brange = materialize(to_long(b, ["month"], numeric).groupBy("month", "feature").agg(
             F.min("value").alias("bmin"), F.max("value").alias("bmax")))
-        num_ref = small_table(stored.stored_numeric_reference(docs, brange, ("month",))
+        num_ref = materialize(stored.stored_numeric_reference(docs, brange, ("month",))
                               .where(F.col("feature").isin(numeric) & F.col("month").isNotNull()))
         parts.append(D.score_batches(b, num_ref, None, None, numeric, [], ["month"],
                                      ref_keys=["baseline_id", "month"]))
     if categorical:
-        freqs = small_table(stored.frequencies(docs))
+        freqs = materialize(stored.frequencies(docs))
         cat_features = feats.where((F.col("kind") == "categorical") & F.col("feature").isin(categorical))
         parts.append(D.score_batches(b, None, freqs, cat_features, [], categorical, ["month"],
                                      ref_keys=["baseline_id"]))

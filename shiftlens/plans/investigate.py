@@ -58,7 +58,7 @@ class Investigation:
 
 def _scored(spark: SparkSession, data_dir: str) -> Investigation:
     ctx = PD.context(spark, data_dir)
-    scores = materialize(PD.daily_scores(ctx), "daily_scores")
+    scores = materialize(PD.daily_scores(ctx))
     inc = roll_up(scores, ctx.batches, KEYS, PD.FEATURE_ORDER)
     return Investigation(ctx, scores, inc)
 
@@ -148,8 +148,9 @@ def incident_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_documents(scores: DataFrame, incidents: DataFrame, keys: list[str]) -> DataFrame:
     """``incident_id, json``: incident id, run timestamp, drifted features, per-feature scores, size."""
-    num = F.to_json(F.struct(F.lit("numerical").alias("type"), "psi", "ks_stat", "ks_p_value", "is_drifted"))
-    cat = F.to_json(F.struct(F.lit("categorical").alias("type"), "psi", "chi2_stat", "chi2_p_value", "is_drifted"))
+    keep_nulls = {"ignoreNullFields": "false"}
+    num = F.to_json(F.struct(F.lit("numerical").alias("type"), "psi", "ks_stat", "ks_p_value", "is_drifted"), keep_nulls)
+    cat = F.to_json(F.struct(F.lit("categorical").alias("type"), "psi", "chi2_stat", "chi2_p_value", "is_drifted"), keep_nulls)
     ordinal = F.create_map(*[x for f, i in PD.FEATURE_ORDER.items() for x in (F.lit(f), F.lit(i))])
     entries = scores.select(
         *keys, ordinal[F.col("feature")].alias("_o"),
@@ -191,14 +192,24 @@ def write_reports(reports: DataFrame, path: str) -> None:
      .partitionBy("incident_id").parquet(path))
 
 
+def with_every_incident(reports: DataFrame, incidents: DataFrame) -> DataFrame:
+    """``reports`` plus a row without report for each other incident, which replaces what an earlier run stored."""
+    return incidents.select("incident_id").join(reports, "incident_id", "left")
+
+
+def read_reports(spark: SparkSession, path: str) -> DataFrame:
+    """The stored reports of incidents that have one."""
+    return spark.read.parquet(path).where("report IS NOT NULL").select("incident_id", "severity", "report")
+
+
 def report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stored report per incident; running the job twice still leaves one row per incident."""
     rec = investigate(spark, data_dir)
-    reports = materialize(rec.select("incident_id", "severity", I.render_report(rec).alias("report")), "reports_run")
+    reports = materialize(rec.select("incident_id", "severity", I.render_report(rec).alias("report")))
     path = job_dir(spark, "report_store")
     write_reports(reports, path)
     write_reports(reports, path)
-    return spark.read.parquet(path).select("incident_id", "severity", "report")
+    return read_reports(spark, path)
 
 
 def monitor_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -218,7 +229,7 @@ def monitor_batches(spark: SparkSession, data_dir: str, out_dir: str | None = No
         inv.incidents.select("incident_id", *KEYS), "incident_id")
     dyn(docs.select(*KEYS, "json")).partitionBy(*KEYS).text(f"{out}/incidents")
     drifted = _records(spark, data_dir, inv, only_drifted=True)
-    write_reports(drifted.select("incident_id", "severity", I.render_report(drifted).alias("report")),
+    write_reports(with_every_incident(drifted.select("incident_id", "severity", I.render_report(drifted).alias("report")), inv.incidents),
                   f"{out}/reports")
     drops = I.auc_drop(_impacts(spark, data_dir, inv), inv.incidents, KEYS)
     result = inv.incidents.join(drops, KEYS).select(

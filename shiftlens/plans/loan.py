@@ -46,9 +46,10 @@ def current(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_version(applications(spark, data_dir), ID, VERSION)
 
 
-def current_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`current`, written once to the shared work folder for jobs that read it repeatedly."""
-    return materialize(current(spark, data_dir), "current_applications")
+def current_table(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """:func:`current`, or some of its ``columns``, computed once for jobs that read it repeatedly."""
+    cur = current(spark, data_dir)
+    return materialize(cur.select(*columns) if columns else cur)
 
 
 def baseline(cur: DataFrame) -> DataFrame:

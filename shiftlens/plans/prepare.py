@@ -13,29 +13,30 @@ from shiftlens.session import job_dir
 from shiftlens.sources.tables import require_columns
 
 
-def fitted_on_baseline(cur: DataFrame) -> FittedPreprocessor:
-    """Preprocessing state fitted on current applications applied before 2025."""
-    return Preprocessor(loan.NUMERIC, loan.CATEGORICAL).fit(loan.baseline(cur))
+def fitted_on_baseline(cur: DataFrame, numeric: list[str] = loan.NUMERIC, categorical: list[str] = loan.CATEGORICAL,
+                       one_hot: bool = True) -> FittedPreprocessor:
+    """Preprocessing state of the given columns, fitted on current applications applied before 2025."""
+    return Preprocessor(numeric, categorical, one_hot).fit(loan.baseline(cur))
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric features of every current application, missing values filled with pre-2025 medians."""
     cur = loan.current_table(spark, data_dir)
-    fills = fitted_on_baseline(cur).filled(cur)
+    fills = fitted_on_baseline(cur, categorical=[]).filled(cur)
     return cur.select(loan.ID, *[fills[c].alias(c) if c in fills else F.col(c) for c in loan.NUMERIC])
 
 
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categorical features of every current application, missing values filled with the pre-2025 mode."""
     cur = loan.current_table(spark, data_dir)
-    fills = fitted_on_baseline(cur).filled(cur)
+    fills = fitted_on_baseline(cur, numeric=[], one_hot=False).filled(cur)
     return cur.select(loan.ID, *[fills[c].alias(c) if c in fills else F.col(c) for c in loan.CATEGORICAL])
 
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median-filled numeric features z-scored with statistics fitted on pre-2025 rows."""
     cur = loan.current_table(spark, data_dir)
-    scaled = fitted_on_baseline(cur).scaled(cur)
+    scaled = fitted_on_baseline(cur, categorical=[]).scaled(cur)
     return cur.select(loan.ID, *[scaled[c].alias(c) if c in scaled else F.lit(None).cast("double").alias(c)
                                  for c in loan.NUMERIC])
 
@@ -43,7 +44,7 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per current application and categorical feature with its one-hot vector."""
     cur = loan.current_table(spark, data_dir)
-    hot = fitted_on_baseline(cur).one_hot(cur)
+    hot = fitted_on_baseline(cur, numeric=[]).one_hot(cur)
     return cur.select(loan.ID, F.inline(F.array(*[
         F.struct(F.lit(c).alias("feature"), hot[c].alias("onehot")) for c in loan.CATEGORICAL if c in hot])))
 

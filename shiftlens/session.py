@@ -20,6 +20,7 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8,
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
@@ -44,6 +45,7 @@ def work_root(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="shiftlens-")
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -53,32 +55,25 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/shiftlens/{job}/{uuid.uuid4().hex}"
 
 
-def small_table(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """Collect a bounded result (fitted state, a profile) and return it as a local relation.
+def small_table(df: DataFrame) -> DataFrame:
+    """Collect fitted state with one row per feature and return it as a local relation.
 
-    Raises if the result has more than ``max_rows`` rows, so nothing input-sized is ever pulled
-    through the driver. The local relation has a known, small size, so joins against it are
-    broadcast and it is computed once instead of once per consumer.
+    The local relation has a known, small size, so joins against it are broadcast and it is computed
+    once instead of once per consumer. Tables that grow with the data go through :func:`materialize`.
     """
-    table = df.limit(max_rows + 1).toArrow()
-    if table.num_rows > max_rows:
-        raise ValueError(f"expected at most {max_rows} rows of fitted state, got more")
     # An Arrow table becomes a LocalRelation whose size the optimizer knows, unlike a list of Rows,
     # which becomes an RDD scan of unknown size that is read back through Python workers.
-    return df.sparkSession.createDataFrame(table, df.schema)
+    return df.sparkSession.createDataFrame(df.toArrow(), df.schema)
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet to a new folder under the shared root and read it back.
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once, into the shared checkpoint folder, for jobs that read it several times.
 
-    Used where a job reads the same derived table several times: the table is computed once,
-    later stages read files instead of re-running its lineage, and a lost executor costs a
-    re-read rather than a recomputation from the raw log.
+    A lost executor then costs a re-read rather than a recomputation. Spark deletes the files when
+    nothing refers to the table any more (``spark.cleaner.referenceTracking.cleanCheckpoints``).
     """
-    spark = df.sparkSession
-    path = job_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    work_root(df.sparkSession)
+    return df.checkpoint()
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

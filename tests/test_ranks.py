@@ -28,11 +28,10 @@ def values(spark):
     return rows, spark.createDataFrame(rows, "g string, value double")
 
 
-@pytest.mark.parametrize("limit", [None, 0])
-def test_exact_quantiles_match_numpy(values, limit):
+@pytest.mark.parametrize("buckets", [256, 16])
+def test_exact_quantiles_match_numpy(values, buckets):
     rows, df = values
-    kwargs = {} if limit is None else {"in_task_limit": limit, "buckets": 16}
-    got = {r["g"]: r["q"] for r in exact_quantiles(df, ["g"], "value", PROBS, **kwargs).collect()}
+    got = {r["g"]: r["q"] for r in exact_quantiles(df, ["g"], "value", PROBS, buckets=buckets).collect()}
     for g in ("a", "b", "c"):
         want = numpy_quantiles([v for k, v in rows if k == g], PROBS)
         assert np.allclose(got[g], want, rtol=1e-12, atol=1e-9), g
