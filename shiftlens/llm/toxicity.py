@@ -109,7 +109,7 @@ def fit_chain(labelled: DataFrame, categories: Sequence[str]) -> Chain | None:
     bias, weights, links, earlier = [], [], [], []
     for c in categories:
         data = VectorAssembler(inputCols=["words", *earlier], outputCol="features").transform(data.drop("features"))
-        model = LogisticRegression(labelCol=c, regParam=1e-3, elasticNetParam=0.5, maxIter=50, standardization=False)
+        model = LogisticRegression(labelCol=c, regParam=1e-4, elasticNetParam=0.5, maxIter=50, standardization=False)
         fitted = model.fit(data)
         coefficients = fitted.coefficients.toArray()
         bias.append(float(fitted.intercept))
