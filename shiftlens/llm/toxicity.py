@@ -53,8 +53,10 @@ class Chain:
 
     def probabilities(self, buckets: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
         """One row of category probabilities per text. A term counts once per text."""
-        at = np.minimum(np.searchsorted(self.buckets, buckets), len(self.buckets) - 1)
-        known = np.flatnonzero(self.buckets[at] == buckets)
+        place = np.full(BUCKETS, -1, np.int32)
+        place[self.buckets] = np.arange(len(self.buckets))
+        at = place[buckets]
+        known = np.flatnonzero(at >= 0)
         pairs = np.unique(text[known] * len(self.buckets) + at[known])
         owner, term = pairs // len(self.buckets), pairs % len(self.buckets)
         out = np.zeros((texts, len(self.categories)))
