@@ -25,6 +25,8 @@ MAX_TRAINING_DOCUMENTS = 20_000
 MAX_TERMS = 4096
 MIN_DOCUMENTS = 4
 FOLDS = 3
+#: Every step of a fit is a Spark job over the training rows; as these are bounded, few tasks hold them.
+FIT_TASKS = 6
 
 
 def _terms(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -107,7 +109,7 @@ def fit_chain(labelled: DataFrame, categories: Sequence[str]) -> Chain | None:
     if not terms:
         return None
     data = (CountVectorizerModel.from_vocabulary(terms, "terms", "words", binary=True).transform(rows)
-            .select(*categories, "fold", "words").checkpoint())
+            .select(*categories, "fold", "words").coalesce(FIT_TASKS).checkpoint())
     bias, weights, links, earlier = [], [], [], []
     for c in categories:
         data = VectorAssembler(inputCols=["words", *earlier], outputCol="features").transform(data.drop("features"))
@@ -124,7 +126,7 @@ def fit_chain(labelled: DataFrame, categories: Sequence[str]) -> Chain | None:
                 parts.append(rest.setProbabilityCol("_p").transform(data.where(F.col("fold") == fold)))
             data = reduce(DataFrame.unionByName, parts).withColumn(f"p_{c}", F.get(vector_to_array("_p"), F.lit(1)))
             earlier.append(f"p_{c}")
-            data = data.select(*categories, "fold", "words", *earlier).checkpoint()
+            data = data.select(*categories, "fold", "words", *earlier).coalesce(FIT_TASKS).checkpoint()
     return Chain(list(categories), np.array([int(t) for t in terms]), bias, np.array(weights), links)
 
 
