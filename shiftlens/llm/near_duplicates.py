@@ -16,10 +16,10 @@ from shiftlens.sources.tables import read_table
 
 #: Hash functions of a signature, one byte each, and sorted orders of it.
 HASHES, TREES = 64, 12
-#: Fewest agreeing signature bytes of a candidate pair: five standard deviations below a similarity of 0.85.
-MIN_AGREEING = 40
-#: How far apart two documents may be in a sorted order to be compared.
-NEIGHBOURS = 64
+#: How far apart two documents may be in a sorted order to be compared there, and the prefix they must then share.
+NEIGHBOURS, CROWD_DEPTH = 64, 6
+#: Documents on either side of one comparison inside a crowd.
+CROWD_TILE = 4096
 SALTS = 8
 
 _RNG = np.random.default_rng(7)
@@ -62,24 +62,35 @@ def sign_documents(docs: DataFrame, size: int, key: str = "doc_id", text: str =
         run, f"`{key}` {kind}, row long, n_shingles long, content long, signature binary")
 
 
-def _neighbour_blocks(tree: np.ndarray, order: np.ndarray, node: np.ndarray) -> list[np.ndarray]:
+def least_agreeing(threshold: int) -> int:
+    """Fewest agreeing signature bytes of a candidate pair: five standard deviations below the threshold."""
+    share = threshold / 100
+    return int(HASHES * share - 5 * np.sqrt(HASHES * share * (1 - share)))
+
+
+def _neighbour_blocks(tree: np.ndarray, order: np.ndarray, node: np.ndarray, agreeing: int) -> tuple[list[np.ndarray], np.ndarray]:
     """Groups of nodes, close in sorted order, in which every candidate pair of near neighbours lies.
 
     Two documents are compared if the prefix that they share is long enough for their distance: where
-    signatures are dense, neighbours must agree to a greater depth.
+    signatures are dense, neighbours must agree to a greater depth. Also tells which nodes are crowded:
+    more than ``NEIGHBOURS`` nodes share their prefix, so some of these are out of reach.
     """
     n = len(node)
     equal = order[1:] == order[:-1]
     step = np.where(equal.all(1), HASHES, equal.argmin(1))
     step[tree[1:] != tree[:-1]] = -1
     shared, reach, linked = step, np.arange(n), np.zeros(n, bool)
+    crowd = np.zeros(n + 1, np.int64)
     for distance in range(1, min(NEIGHBOURS, n - 1) + 1):
         if distance > 1:
             shared = np.minimum(shared[:-1], step[distance - 1:])
         left = np.flatnonzero(shared >= int(np.log2(distance)))
         if not len(left):
             break
-        left = left[np.count_nonzero(order[left] == order[left + distance], axis=1) >= MIN_AGREEING]
+        if distance == NEIGHBOURS:
+            crowd[left] += 1
+            np.subtract.at(crowd, left + distance + 1, 1)
+        left = left[np.count_nonzero(order[left] == order[left + distance], axis=1) >= agreeing]
         reach[left] = left + distance
         linked[left] = linked[left + distance] = True
     ends = np.flatnonzero(np.maximum.accumulate(reach) <= np.arange(n)) + 1
@@ -88,33 +99,109 @@ def _neighbour_blocks(tree: np.ndarray, order: np.ndarray, node: np.ndarray) ->
         if b - a > 1:
             members = node[a:b][linked[a:b]]
             blocks += [members[s:s + 2 * NEIGHBOURS] for s in range(0, max(1, len(members) - NEIGHBOURS), NEIGHBOURS)]
-    return blocks
+    return blocks, np.cumsum(crowd[:-1]) > 0
+
+
+def _crowd_names(tree: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """A number for the tree and the first bytes of each order."""
+    name = tree.astype(np.int64)
+    for k in range(CROWD_DEPTH):
+        name = name << 8 | order[:, k]
+    return name
 
 
-def candidate_blocks(signatures: DataFrame) -> DataFrame:
+def _byte_rows(column: pa.ChunkedArray) -> np.ndarray:
+    """A column of signatures as a matrix of bytes."""
+    raw = column.combine_chunks().cast(pa.binary(HASHES))
+    return np.frombuffer(raw.buffers()[1], np.uint8)[raw.offset * HASHES:(raw.offset + len(raw)) * HASHES].reshape(-1, HASHES)
+
+
+def candidate_blocks(signatures: DataFrame, agreeing: int) -> DataFrame:
     """``block`` and ``node``: small groups of documents that may be near duplicates.
 
     Each of the forest's trees sorts all signatures in its own order of hash functions. A range of a
-    sorted order is one task's work, however many documents look alike.
+    sorted order is one task's work, however many documents look alike. Rows with ``order`` are no such
+    group: they list the members of a crowd, which :func:`crowd_blocks` compares.
     """
     spread = signatures.select("content", "signature").mapInArrow(_expand_trees, "tree int, `order` binary, node long")
 
+    def groups(names: np.ndarray, nodes: np.ndarray, orders: pa.Array | None = None) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(nodes, pa.int64()), pa.nulls(len(nodes), pa.binary()) if orders is None else orders],
+                                          names=["block", "node", "order"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = None
         for batch in batches:
             table = pa.Table.from_batches([batch])
             table = table if kept is None else pa.concat_tables([kept, table])
+            tree, order, node = table.column(0).to_numpy(), _byte_rows(table.column(1)), table.column(2).to_numpy()
+            blocks, crowded = _neighbour_blocks(tree, order, node, agreeing)
+            crowds = _crowd_names(tree, order)
+            # A crowd may go on in the range before or after this one.
+            crowded |= (crowds == crowds[-1]) | ((crowds == crowds[0]) & (kept is None)) if len(crowds) else False
             kept = table.slice(max(0, table.num_rows - NEIGHBOURS)).combine_chunks()
-            raw = table.column(1).combine_chunks().cast(pa.binary(HASHES))
-            order = np.frombuffer(raw.buffers()[1], np.uint8)[raw.offset * HASHES:(raw.offset + len(raw)) * HASHES].reshape(-1, HASHES)
-            blocks = _neighbour_blocks(table.column(0).to_numpy(), order, table.column(2).to_numpy())
-            names = [int(mix(b.view(np.uint64)).sum(dtype=np.uint64).view(np.int64)) for b in blocks]
             if blocks:
-                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(np.array(names), [len(b) for b in blocks])), pa.array(np.concatenate(blocks))],
-                                                 names=["block", "node"])
+                names = [int(mix(b.view(np.uint64)).sum(dtype=np.uint64).view(np.int64)) for b in blocks]
+                yield groups(np.repeat(np.array(names), [len(b) for b in blocks]), np.concatenate(blocks))
+            if crowded.any():
+                yield groups(crowds[crowded], node[crowded], table.column(1).combine_chunks().filter(pa.array(crowded)))
 
     return (spread.repartitionByRange("tree", "order", "node").sortWithinPartitions("tree", "order", "node")
-            .mapInArrow(run, "block long, node long").distinct())
+            .mapInArrow(run, "block long, node long, `order` binary").distinct())
+
+
+def _compare_crowd(agreeing: int):
+    """Blocks of the candidate pairs between the strangers of a crowd and its members, from one tile of both."""
+
+    def compare(tile: pa.Table) -> pa.Table:
+        crowd = tile.column("crowd")[0].as_py() if tile.num_rows else 0
+        tree = crowd >> 8 * CROWD_DEPTH
+        node, label = tile.column("node").to_numpy(), tile.column("label").to_numpy()
+        order, asks = _byte_rows(tile.column("order")), tile.column("asks").to_numpy()
+        signature = np.empty_like(order)
+        signature[:, _ORDERS[tree]] = order
+        strangers, members = np.flatnonzero(asks), np.flatnonzero(~asks)
+        strangers = strangers[np.argsort(label[strangers], kind="stable")]
+        names, nodes = [], []
+        for at in range(0, len(strangers), NEIGHBOURS):
+            some = strangers[at:at + NEIGHBOURS]
+            near = np.stack([np.count_nonzero(signature[members] == signature[q], axis=1) >= agreeing for q in some])
+            near &= label[some][:, None] != label[members][None, :]
+            q, m = np.nonzero(near)
+            for earlier in _ORDERS[:tree, :CROWD_DEPTH]:  # a pair that shares an earlier crowd was compared there
+                new = (signature[some[q]][:, earlier] != signature[members[m]][:, earlier]).any(1)
+                q, m = q[new], m[new]
+            found = np.unique(m)
+            for j in range(0, len(found), 2 * NEIGHBOURS):
+                part = found[j:j + 2 * NEIGHBOURS]
+                block = np.unique(np.concatenate([node[some[np.unique(q[np.isin(m, part)])]], node[members[part]]]))
+                names.append(np.full(len(block), mix(block.view(np.uint64)).sum(dtype=np.uint64).view(np.int64)))
+                nodes.append(block)
+        empty = np.zeros(0, np.int64)
+        return pa.table({"block": np.concatenate([empty, *names]), "node": np.concatenate([empty, *nodes])})
+
+    return compare
+
+
+def crowd_blocks(crowds: DataFrame, labels: DataFrame, agreeing: int) -> DataFrame:
+    """``block`` and ``node`` for the candidate pairs that lie too far apart in crowded parts of a sorted order.
+
+    Most of a crowd usually is one component by now (``labels``). Only the others, its strangers, are
+    compared with all members, in tiles of bounded size.
+    """
+    members = (crowds.select(F.col("block").alias("crowd"), "node", "order").join(labels, "node", "left")
+               .withColumns({"label": F.coalesce("label", "node"), "salt": F.pmod(F.xxhash64("node"), F.lit(SALTS)).cast("int")}))
+    parts = members.groupBy("crowd", "label").agg(F.count(F.lit(1)).alias("n"))
+    mixed = (parts.groupBy("crowd").agg(F.sum("n").alias("size"), F.max("n").alias("largest"), F.max_by("label", F.struct("n", "label")).alias("main"))
+             .where("size > largest")
+             .select("crowd", "main", F.ceil(F.col("size") / CROWD_TILE).alias("rows"), F.ceil((F.col("size") - F.col("largest")) / CROWD_TILE).alias("columns"),
+                     F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
+    spot = F.xxhash64("node", F.lit("tile"))
+    found = members.join(mixed, ["crowd", "salt"]).withColumns({"row": F.pmod(spot, "rows"), "column": F.pmod(spot, "columns")})
+    columns = ["crowd", "node", "label", "order"]
+    everyone = found.select(*columns, F.lit(False).alias("asks"), "row", F.explode(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1)).alias("column"))
+    strangers = found.where("label <> main").select(*columns, F.lit(True).alias("asks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1)).alias("row"), "column")
+    return everyone.unionByName(strangers).groupBy("crowd", "row", "column").applyInArrow(_compare_crowd(agreeing), "block long, node long").distinct()
 
 
 def _expand_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -167,12 +254,29 @@ def _confirm_links(threshold: int):
     return confirm
 
 
+def confirmed_links(docs: DataFrame, contents: DataFrame, blocks: DataFrame, size: int, threshold: int, key: str, text: str) -> DataFrame:
+    """Links (a, b) between the documents of each block, by their whole shingle sets."""
+    needed = contents.join(blocks.select(F.col("node").alias("content")).distinct(), "content", "left_semi").select("row", "content")
+    texts = docs.select(row_key(key, text).alias("row"), F.col(text).alias("text")).join(needed, "row")
+
+    def shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, j, codes, first in _shingle_sets(batch.column(1), size):
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0)[i:j], pa.array([codes[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary())],
+                    names=["node", "shingles"])
+
+    sets = texts.select("content", "text").mapInArrow(shingle_sets, "node long, shingles binary").dropDuplicates(["node"])
+    return blocks.join(sets, "node").groupBy("block").applyInArrow(_confirm_links(threshold), "a long, b long")
+
+
 def find_near_duplicates(docs: DataFrame, size: int = 5, threshold: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row of ``docs`` its ``n_shingles`` and the smallest ``key`` of its near-duplicate component.
 
     Texts are lower-cased (A-Z) and split at white space. Two texts are linked if their sets of
     ``size``-word shingles share at least ``threshold`` percent of their union. Copies of one set are
-    handled as one document. The forest finds the candidates; whole sets confirm each link. A text
+    handled as one document. The forest finds the candidates, in crowded regions by comparing all that
+    are not yet in one component; whole sets confirm each link. A text
     without words is linked with nothing. Rows without key take their component's smallest key, null
     if all lack one. Repeated rows are copies of one document.
     """
@@ -180,20 +284,15 @@ def find_near_duplicates(docs: DataFrame, size: int = 5, threshold: int = 80, ke
     full = signed.where("n_shingles > 0")
     contents = full.groupBy("content").agg(F.min(key).alias("least"), F.min("row").alias("row"), F.count(F.lit(1)).alias("copies"),
                                            F.first("signature").alias("signature")).checkpoint()
-    blocks = candidate_blocks(contents).checkpoint()
-    needed = contents.join(blocks.select(F.col("node").alias("content")).distinct(), "content", "left_semi").select("row", "content")
-    texts = docs.select(row_key(key, text).alias("row"), F.col(text).alias("text")).join(needed, "row")
-
-    def shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, j, codes, first in _shingle_sets(batch.column(1), size):
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[i:j], pa.array([codes[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary())],
-                    names=["node", "shingles"])
-
-    sets = texts.select("content", "text").mapInArrow(shingle_sets, "node long, shingles binary").dropDuplicates(["node"])
-    links = blocks.join(sets, "node").groupBy("block").applyInArrow(_confirm_links(threshold), "a long, b long")
-    labels = connected_components(links).withColumnRenamed("node", "content")
+    agreeing = least_agreeing(threshold)
+    found = candidate_blocks(contents.select("content", "signature"), agreeing).checkpoint()
+    blocks = found.where("`order` IS NULL").select("block", "node")
+    labels = connected_components(confirmed_links(docs, contents, blocks, size, threshold, key, text))
+    rest = crowd_blocks(found.where("`order` IS NOT NULL"), labels, agreeing).checkpoint()
+    if not rest.isEmpty():
+        links = confirmed_links(docs, contents, rest, size, threshold, key, text)
+        labels = connected_components(links.union(labels.select("node", "label")))
+    labels = labels.withColumnRenamed("node", "content")
     groups = contents.join(labels, "content", "left").where("copies > 1 OR label IS NOT NULL").withColumn("label", F.coalesce("label", "content"))
     least = groups.groupBy("label").agg(F.min("least").alias("component_id"))
     members = groups.join(least, "label").select("content", "component_id", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
