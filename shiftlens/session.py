@@ -80,3 +80,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the file system it names (local, HDFS, object store)."""
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+
+
+def data_version(spark: SparkSession, path: str) -> str:
+    """A text that changes when files are added to, removed from or replaced in ``path``.
+
+    Object stores keep no modification time for folders, so folders go by their size and file count.
+    """
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    summary, status = files.getContentSummary(jpath), files.getFileStatus(jpath)
+    changed = 0 if status.isDirectory() else status.getModificationTime()
+    return f"{summary.getLength()}-{summary.getFileCount()}-{changed}"

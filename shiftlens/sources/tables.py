@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 from shiftlens.functions.columns import nan_as_null
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``<data_dir>/<name>.parquet`` with its stored schema."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
