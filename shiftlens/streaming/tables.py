@@ -1,61 +1,45 @@
-"""A keyed table kept current by idempotent merges, for batch loads and streaming micro-batches.
-
-Each applied load writes a full snapshot under ``snapshots/<load id>`` and then a commit
-marker under ``commits/<load id>``. Readers use the newest committed snapshot. Applying a load
-whose marker exists is a no-op, so a replayed micro-batch (same id after a restart) changes
-nothing, and a load interrupted before its marker is simply redone. A table format with MERGE
-(Delta Lake, Apache Iceberg) would replace the snapshots with file-level rewrites; this keeps the
-job free of extra dependencies.
+"""A keyed table kept current by loads that can be repeated, in batches or streaming micro-batches.
+
+Each load is one partition of the table's folder, and readers take the highest version of every key. So a load
+costs as much as its own rows, however large the table is, and a repeated load replaces its partition by the same
+rows. Old loads stay as history. Where loads arrive by the minute for years, a table format with MERGE (Delta Lake,
+Apache Iceberg) keeps the number of folders down.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shiftlens.session import path_exists
 from shiftlens.sources.tables import latest_version
 
+#: The partition column: the load that brought a row.
+LOAD = "load_id"
+
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] | str, version: str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str] | str, version: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.key = [key] if isinstance(key, str) else list(key)
+        self.schema = schema
+        self.key = key
         self.version = version
 
-    def _committed(self) -> list[int]:
-        if not path_exists(self.spark, f"{self.path}/commits"):
-            return []
-        rows = (self.spark.read.option("recursiveFileLookup", "true").text(f"{self.path}/commits")
-                .select(F.col("value").cast("long")).collect())
-        return sorted(r[0] for r in rows if r[0] is not None)
-
-    def latest_id(self) -> int | None:
-        ids = self._committed()
-        return ids[-1] if ids else None
-
-    def read(self) -> DataFrame | None:
-        last = self.latest_id()
-        return None if last is None else self.spark.read.parquet(f"{self.path}/snapshots/{last:012d}")
-
-    def merge(self, load: DataFrame, load_id: int) -> bool:
-        """Apply ``load``: a row replaces the stored one only when its version is higher.
+    def merge(self, rows: DataFrame, load: Column) -> None:
+        """Apply ``rows``: each replaces the stored row of its key only if its version is higher.
 
-        Returns False (and changes nothing) when ``load_id`` was applied before. Load ids must
-        increase.
+        ``load`` names the load of each row. All loads in ``rows`` are written at once, each to its own
+        partition, which replaces what an earlier attempt left there.
         """
-        done = self._committed()
-        if load_id in done:
-            return False
-        if done and load_id < done[-1]:
-            raise ValueError(f"load {load_id} is older than the last applied load {done[-1]}")
-        current = self.read()
-        rows = load if current is None else current.unionByName(load.select(*current.columns))
-        latest_version(rows, self.key, self.version).write.mode("overwrite").parquet(
-            f"{self.path}/snapshots/{load_id:012d}")
-        self.spark.createDataFrame([(str(load_id),)], "value string").coalesce(1).write.mode("overwrite").text(
-            f"{self.path}/commits/{load_id:012d}")
-        return True
+        # Rebalancing packs small loads into few files and splits large ones over several tasks.
+        (rows.withColumn(LOAD, load.cast("string")).hint("rebalance", LOAD)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(LOAD).parquet(self.path))
+
+    def read(self) -> DataFrame:
+        """One row per key, its highest version; no rows before the first load."""
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], self.schema)
+        return latest_version(self.spark.read.schema(self.schema).parquet(self.path).drop(LOAD), self.key, self.version)
