@@ -85,7 +85,11 @@ def numeric_histogram(batch: DataFrame, ref: DataFrame, cols: Sequence[str], key
     max_u = max(1, sizes["u"] or 1)
     max_e = max(1, sizes["e"] or 1)
     shared = [k for k in ref_keys if k in keys]
-    long_df = to_long(batch, keys, present).join(slim, [*shared, "feature"])
+    only_ref = [k for k in ref_keys if k not in keys]
+    long_df = to_long(batch, keys, present).withColumn("_cnt", F.lit(1))
+    if only_ref:  # with several baselines per batch, each different value meets them once, not each row
+        long_df = long_df.groupBy(*keys, "feature", "value").agg(F.sum("_cnt").alias("_cnt"))
+    long_df = long_df.join(slim, [*shared, "feature"])
     long_df = search_sorted(long_df, "_u", "value", "_a", max_u, strict=True)
     long_df = search_sorted(long_df, "_u", "value", "_b", max_u, strict=False)
     long_df = search_sorted(long_df, "edges", "value", "_c", max_e, strict=False)
@@ -96,8 +100,7 @@ def numeric_histogram(batch: DataFrame, ref: DataFrame, cols: Sequence[str], key
         .when(F.col("_c") <= nb, F.col("_c"))
         .when(F.col("value") == F.element_at("edges", -1), nb)
         .otherwise(nb + 1))
-    only_ref = [k for k in ref_keys if k not in keys]
-    hist = long_df.groupBy(*keys, *only_ref, "feature", "_a", "_b", "_bin").agg(F.count(F.lit(1)).alias("_cnt"))
+    hist = long_df.groupBy(*keys, *only_ref, "feature", "_a", "_b", "_bin").agg(F.sum("_cnt").alias("_cnt"))
     groups = value_counts(batch, present, keys).join(
         F.broadcast(prep.select(*ref_keys, "feature").distinct()), [*shared, "feature"])
     return hist, groups, prep

@@ -236,8 +236,9 @@ def drift_vs_stored_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     categorical = sorted({r["feature"] for r in rows if r["kind"] == "categorical" and r["feature"] in columns})
     parts = []
     if numeric:
-        # A missing min or max falls back to the month's own range, so the reference is per month.
-        brange = materialize(to_long(b, ["month"], numeric).groupBy("month", "feature").agg(
+        # A missing min or max falls back to the month's own range, so the reference is per month. Nulls stay, so that
+        # a month without any value of a feature has a reference too.
+        brange = materialize(to_long(b, ["month"], numeric, drop_nulls=False).groupBy("month", "feature").agg(
             F.min("value").alias("bmin"), F.max("value").alias("bmax")))
         num_ref = materialize(stored.stored_numeric_reference(docs, brange, ("month",))
                               .where(F.col("feature").isin(numeric) & F.col("month").isNotNull()))
