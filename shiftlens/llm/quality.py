@@ -10,12 +10,14 @@ from shiftlens.sources.tables import read_table
 
 #: Words in a repetition window, the fewest words of a document and its largest percentage of repeated words.
 WINDOW, MIN_WORDS, MAX_REPEATED = 8, 20, 30
-#: A line in more different documents of its host than this is boilerplate.
-MAX_DOCUMENTS = 20
+#: A line in more different documents of its host than this number, and than this share of them, is boilerplate.
+MAX_DOCUMENTS, MAX_SHARE = 20, 0.04
 #: A document that keeps less than this share of its characters without boilerplate is depleted.
 MIN_LEFT = 0.2
 #: Hot lines are spread over this many tasks when they are matched.
 SALTS = 16
+#: Smallest word-pair hashes that stand for a text, and how many of them find its near copies.
+SKETCH, KEYS = 64, 16
 
 
 def normal_line(line: Column) -> Column:
@@ -48,33 +50,77 @@ def base_metrics(docs: DataFrame) -> DataFrame:
             .drop("_words", "_hashes", "_windows", "_order", "_twice"))
 
 
-def judge_documents(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, min_left: float = MIN_LEFT) -> DataFrame:
+def add_sketch(docs: DataFrame) -> DataFrame:
+    """Add the ``SKETCH`` smallest hashes of the word pairs of ``text``; case and digits don't matter, as in lines."""
+    plain = F.lower(F.translate(text_of(), "123456789", "000000000"))
+    return (docs.withColumn("_plain", F.transform(F.split(plain, SPACE), lambda w: F.xxhash64(w)))
+            .withColumn("sketch", F.expr(f"slice(sort_array(array_distinct(transform(_plain, (w, i) -> xxhash64(w, get(_plain, i + 1))))), 1, {SKETCH})"))
+            .drop("_plain"))
+
+
+def group_near_copies(texts: DataFrame, min_left: float = MIN_LEFT) -> DataFrame:
+    """``host``, ``content`` and ``group`` of ``texts`` (host, content, sketch), each given once.
+
+    Near copies have all but ``min_left`` of their word pairs in common: were that boilerplate, both would
+    be depleted. Texts that share hashes are compared with the first text that has these, so the work
+    grows with the texts and not with their pairs.
+    """
+    salts, salt = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"), F.pmod("content", F.lit(SALTS)).cast("int")
+    keys = texts.select("host", "content", F.explode(F.slice("sketch", 1, KEYS)).alias("key"))
+    shared = (keys.groupBy("host", "key").agg(F.min("content").alias("first"), F.max("content").alias("last"))
+              .where("first < last").select("host", "key", "first", salts))
+    pairs = (keys.withColumn("salt", salt).join(shared, ["host", "key", "salt"]).where("content <> first")
+             .groupBy("host", "content", "first").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+    firsts = (texts.join(pairs.select("host", F.col("first").alias("content")).distinct(), ["host", "content"])
+              .select("host", F.col("content").alias("first"), F.col("sketch").alias("other"), salts))
+    both = F.slice(F.sort_array(F.array_union("sketch", "other")), 1, SKETCH)
+    common = F.size(F.array_intersect(F.array_intersect(both, "sketch"), "other"))
+    copies = (pairs.join(texts, ["host", "content"]).withColumn("salt", salt).join(firsts, ["host", "first", "salt"])
+              .where(common * (1 + min_left) >= F.size(both) * (1 - min_left))
+              .groupBy("host", "content").agg(F.min("first").alias("group")))
+    return texts.select("host", "content").join(copies, ["host", "content"], "left").withColumn("group", F.coalesce("group", "content"))
+
+
+def judge_documents(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, min_left: float = MIN_LEFT, max_share: float = MAX_SHARE) -> DataFrame:
     """Per row of ``docs`` (doc_id, source, text): the base metrics, its boilerplate and the verdict.
 
     Normalised lines are hashed, and the different documents that hold a line are counted per source, its
-    host; copies of one text count once, so a text is not boilerplate of itself. Lines in more than
-    ``max_documents`` documents are boilerplate. ``kept`` is false for documents that fail the base rules
-    or keep less than ``min_left`` of their characters without boilerplate. Null and empty texts have no
-    words and fail; null sources are one host; repeated rows get equal verdicts.
+    host; copies and near copies of one text count once, so a text is not boilerplate of itself. Lines in
+    more than ``max_documents`` documents, and more than ``max_share`` of the host's, are boilerplate.
+    ``kept`` is false for documents that fail the base rules or keep less than ``min_left`` of their
+    characters without boilerplate. Null and empty texts have no words and fail; null sources are one
+    host; repeated rows get equal verdicts.
     """
     line = F.transform("_lines", lambda x: F.struct(F.xxhash64(normal_line(x)).alias("hash"), F.length(x).alias("chars")))
-    rows = (base_metrics(docs.select("doc_id", "source", "text", row_key("doc_id", "text").alias("row")))
+    rows = (add_sketch(base_metrics(docs.select("doc_id", "source", "text", row_key("doc_id", "text").alias("row"))))
             .withColumn("lines", line)
             .select("doc_id", "row", F.coalesce(F.concat(F.lit("="), "source"), F.lit("null")).alias("host"), "n_words", "word_chars",
-                    "n_symbols", "n_dup_lines", "n_repeat_words", "lines", F.xxhash64("lines").alias("content"),
+                    "n_symbols", "n_dup_lines", "n_repeat_words", "lines", F.xxhash64("lines").alias("content"), "sketch",
                     F.aggregate("lines", F.lit(0).cast("long"), lambda a, x: a + x["chars"]).alias("chars"))
             .checkpoint())
     each = rows.select("row", "host", "content", F.explode("lines").alias("line")).select("row", "host", "content", "line.hash", "line.chars")
-    frequent = (each.groupBy("host", "hash").agg(F.count_distinct("content").alias("documents"))
-                .where(F.col("documents") > max_documents)
-                .select("host", "hash", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
-    removed = (each.withColumn("salt", F.pmod("row", F.lit(SALTS)).cast("int")).join(frequent, ["host", "hash", "salt"])
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
+    each = each.withColumn("salt", F.pmod("row", F.lit(SALTS)).cast("int"))
+    hosts = rows.where(F.size("lines") > 0).groupBy("host").agg(F.count_distinct("content").alias("size"))
+    often = (each.groupBy("host", "hash").agg(F.count_distinct("content").alias("texts")).where(F.col("texts") > max_documents)
+             .join(hosts, "host").where(F.col("texts") > max_share * F.col("size")).select("host", "hash", salts))
+    held = each.join(often, ["host", "hash", "salt"]).checkpoint()
+    # Only texts with such lines need to be told from their near copies.
+    texts = (rows.select("host", "content", "sketch").dropDuplicates(["host", "content"])
+             .join(held.select("host", "content").distinct(), ["host", "content"]).checkpoint())
+    groups = group_near_copies(texts, min_left).checkpoint()
+    spare = groups.groupBy("host").agg((F.count(F.lit(1)) - F.count_distinct("group")).alias("spare"))
+    frequent = (held.select("host", "content", "hash").distinct().join(groups, ["host", "content"])
+                .groupBy("host", "hash").agg(F.count_distinct("group").alias("documents")).where(F.col("documents") > max_documents)
+                .join(hosts.join(spare, "host"), "host").where(F.col("documents") > max_share * (F.col("size") - F.col("spare")))
+                .select("host", "hash", salts))
+    removed = (held.join(frequent, ["host", "hash", "salt"])
                .groupBy("row").agg(F.sum("chars").alias("_removed"), F.collect_set("hash").alias("boilerplate")))
     copies = rows.groupBy("row").agg(F.count(F.lit(1)).alias("_copies"))
     removed = removed.join(copies, "row").withColumn("removed_chars", (F.col("_removed") / F.col("_copies")).cast("long"))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
     gone = F.coalesce("removed_chars", F.lit(0).cast("long"))
-    return (rows.drop("host", "lines", "content").join(removed.drop("_removed", "_copies"), "row", "left")
+    return (rows.drop("host", "lines", "content", "sketch").join(removed.drop("_removed", "_copies"), "row", "left")
             .withColumns({"removed_chars": gone, "base_failed": failed,
                           "kept": ~failed & (F.col("chars") - gone >= min_left * F.col("chars"))}))
 
