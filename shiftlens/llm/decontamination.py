@@ -100,7 +100,7 @@ def _scan_documents(docs: DataFrame, items: pa.Table, size: int, key: str) -> Da
 
 def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, size: int = 10, key: str = "doc_id", text: str = "text",
                         item: str = "item_id", max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Per row of ``docs``: its word count, the word ranges that repeat benchmark text, and the items found.
+    """Per row of ``docs``: a hash of it, its word count, the word ranges that repeat benchmark text, and the items found.
 
     A window is ``size`` consecutive words of an item, or all words of a shorter one; words are runs of
     letters, digits and non-ASCII characters in lower case. Every hash hit is confirmed on the text.
@@ -114,14 +114,14 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, size: int = 10, k
     passes = [_scan_documents(narrow, texts.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == b).toArrow(), size, key)
               for b in range(blocks)]
     if blocks == 1:
-        return passes[0].drop("_text")
+        return passes[0]
     hits = (reduce(DataFrame.unionByName, passes).where(F.size("spans") > 0)
             .groupBy(F.col(key).alias("_key"), F.col("_text").alias("_hash"))
             .agg(F.flatten(F.collect_set("spans")).alias("spans"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")))
     none = F.array().cast("array<string>")
     return (passes[0].drop("spans", "items")
             .join(hits, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_text") == F.col("_hash")), "left")
-            .select(key, "n_words", F.coalesce("spans", F.array().cast("array<struct<start:bigint,end:bigint>>")).alias("spans"),
+            .select(key, "_text", "n_words", F.coalesce("spans", F.array().cast("array<struct<start:bigint,end:bigint>>")).alias("spans"),
                     F.coalesce("items", none).alias("items")))
 
 
@@ -144,9 +144,7 @@ def contamination_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The documents that share no window with the benchmark; rows of a contaminated id go together.
-
-    Rows without id cannot be told apart and are judged as one document.
-    """
-    bad = find_benchmark_text(docs, benchmark, key=key).where(F.size("spans") > 0).select(F.col(key).alias("_bad")).distinct()
-    return docs.join(bad, F.col(key).eqNullSafe(F.col("_bad")), "left_anti")
+    """The documents that share no window with the benchmark; each row is judged by its own text, with or without id."""
+    bad = (find_benchmark_text(docs, benchmark, key=key).where(F.size("spans") > 0)
+           .select(F.col(key).alias("_bad"), F.col("_text").alias("_hash")).distinct())
+    return docs.join(bad, F.col(key).eqNullSafe(F.col("_bad")) & (F.xxhash64(key, "text") == F.col("_hash")), "left_anti")
