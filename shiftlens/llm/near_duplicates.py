@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import deepcopy
 
 import numpy as np
 import pyarrow as pa
@@ -14,17 +15,18 @@ from shiftlens.llm.text import row_key
 from shiftlens.llm.wordhash import SPACE_SEPARATED, mix, shingles, slices, split_words, text_buffer
 from shiftlens.sources.tables import read_table
 
-#: Hash functions of a signature, one byte each, and sorted orders of it.
-HASHES, TREES = 64, 12
+#: Hash functions of a signature, one byte each.
+HASHES = 64
 #: How far apart two documents may be in a sorted order to be compared there, and the prefix they must then share.
 NEIGHBOURS, CROWD_DEPTH = 64, 6
+#: Largest share of the pairs just at the threshold that may have that prefix in common in no sorted order.
+MISSED = 0.0035
 #: Documents on either side of one comparison inside a crowd.
 CROWD_TILE = 4096
 SALTS = 8
 
 _RNG = np.random.default_rng(7)
 _FACTORS = _RNG.integers(0, 1 << 31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-_ORDERS = np.stack([_RNG.permutation(HASHES) for _ in range(TREES)])
 
 
 def _shingle_sets(column: pa.Array, size: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -68,6 +70,13 @@ def least_agreeing(threshold: int) -> int:
     return int(HASHES * share - 5 * np.sqrt(HASHES * share * (1 - share)))
 
 
+def sorted_orders(threshold: int) -> np.ndarray:
+    """The orders of hash functions to sort signatures in; the lower the threshold, the more are needed."""
+    found = min(threshold / 100, 0.99) ** CROWD_DEPTH
+    rng = deepcopy(_RNG)  # every call draws the same orders
+    return np.stack([rng.permutation(HASHES) for _ in range(int(np.ceil(np.log(MISSED) / np.log1p(-found))))])
+
+
 def _neighbour_blocks(tree: np.ndarray, order: np.ndarray, node: np.ndarray, agreeing: int) -> tuple[list[np.ndarray], np.ndarray]:
     """Groups of nodes, close in sorted order, in which every candidate pair of near neighbours lies.
 
@@ -116,17 +125,17 @@ def _byte_rows(column: pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(raw.buffers()[1], np.uint8)[raw.offset * HASHES:(raw.offset + len(raw)) * HASHES].reshape(-1, HASHES)
 
 
-def candidate_blocks(signatures: DataFrame, agreeing: int) -> DataFrame:
+def candidate_blocks(signatures: DataFrame, agreeing: int, orders: np.ndarray) -> DataFrame:
     """``block`` and ``node``: small groups of documents that may be near duplicates.
 
     Each of the forest's trees sorts all signatures in its own order of hash functions. A range of a
     sorted order is one task's work, however many documents look alike. Rows with ``order`` are no such
     group: they list the members of a crowd, which :func:`crowd_blocks` compares.
     """
-    spread = signatures.select("content", "signature").mapInArrow(_expand_trees, "tree int, `order` binary, node long")
+    spread = signatures.select("content", "signature").mapInArrow(_expand_trees(orders), "tree int, `order` binary, node long")
 
-    def groups(names: np.ndarray, nodes: np.ndarray, orders: pa.Array | None = None) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(nodes, pa.int64()), pa.nulls(len(nodes), pa.binary()) if orders is None else orders],
+    def groups(names: np.ndarray, nodes: np.ndarray, sorted_: pa.Array | None = None) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(nodes, pa.int64()), pa.nulls(len(nodes), pa.binary()) if sorted_ is None else sorted_],
                                           names=["block", "node", "order"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,7 +159,7 @@ def candidate_blocks(signatures: DataFrame, agreeing: int) -> DataFrame:
             .mapInArrow(run, "block long, node long, `order` binary").distinct())
 
 
-def _compare_crowd(agreeing: int):
+def _compare_crowd(agreeing: int, orders: np.ndarray):
     """Blocks of the candidate pairs between the strangers of a crowd and its members, from one tile of both."""
 
     def compare(tile: pa.Table) -> pa.Table:
@@ -159,7 +168,7 @@ def _compare_crowd(agreeing: int):
         node, label = tile.column("node").to_numpy(), tile.column("label").to_numpy()
         order, asks = _byte_rows(tile.column("order")), tile.column("asks").to_numpy()
         signature = np.empty_like(order)
-        signature[:, _ORDERS[tree]] = order
+        signature[:, orders[tree]] = order
         strangers, members = np.flatnonzero(asks), np.flatnonzero(~asks)
         strangers = strangers[np.argsort(label[strangers], kind="stable")]
         names, nodes = [], []
@@ -168,7 +177,7 @@ def _compare_crowd(agreeing: int):
             near = np.stack([np.count_nonzero(signature[members] == signature[q], axis=1) >= agreeing for q in some])
             near &= label[some][:, None] != label[members][None, :]
             q, m = np.nonzero(near)
-            for earlier in _ORDERS[:tree, :CROWD_DEPTH]:  # a pair that shares an earlier crowd was compared there
+            for earlier in orders[:tree, :CROWD_DEPTH]:  # a pair that shares an earlier crowd was compared there
                 new = (signature[some[q]][:, earlier] != signature[members[m]][:, earlier]).any(1)
                 q, m = q[new], m[new]
             found = np.unique(m)
@@ -183,7 +192,7 @@ def _compare_crowd(agreeing: int):
     return compare
 
 
-def crowd_blocks(crowds: DataFrame, labels: DataFrame, agreeing: int) -> DataFrame:
+def crowd_blocks(crowds: DataFrame, labels: DataFrame, agreeing: int, orders: np.ndarray) -> DataFrame:
     """``block`` and ``node`` for the candidate pairs that lie too far apart in crowded parts of a sorted order.
 
     Most of a crowd usually is one component by now (``labels``). Only the others, its strangers, are
@@ -201,18 +210,23 @@ def crowd_blocks(crowds: DataFrame, labels: DataFrame, agreeing: int) -> DataFra
     columns = ["crowd", "node", "label", "order"]
     everyone = found.select(*columns, F.lit(False).alias("asks"), "row", F.explode(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1)).alias("column"))
     strangers = found.where("label <> main").select(*columns, F.lit(True).alias("asks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1)).alias("row"), "column")
-    return everyone.unionByName(strangers).groupBy("crowd", "row", "column").applyInArrow(_compare_crowd(agreeing), "block long, node long").distinct()
+    return everyone.unionByName(strangers).groupBy("crowd", "row", "column").applyInArrow(_compare_crowd(agreeing, orders), "block long, node long").distinct()
+
 
+def _expand_trees(orders: np.ndarray):
+    """Every signature once in each of the orders."""
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            signature = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint8).reshape(-1, HASHES)
+            for tree, order in enumerate(orders):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(signature), tree, np.int32)), pa.array([s.tobytes() for s in signature[:, order]], pa.binary()), batch.column(0)],
+                    names=["tree", "order", "node"])
 
-def _expand_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        signature = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint8).reshape(-1, HASHES)
-        for tree, order in enumerate(_ORDERS):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(signature), tree, np.int32)), pa.array([s.tobytes() for s in signature[:, order]], pa.binary()), batch.column(0)],
-                names=["tree", "order", "node"])
+    return expand
 
 
 def _confirm_links(threshold: int):
@@ -284,11 +298,11 @@ def find_near_duplicates(docs: DataFrame, size: int = 5, threshold: int = 80, ke
     full = signed.where("n_shingles > 0")
     contents = full.groupBy("content").agg(F.min(key).alias("least"), F.min("row").alias("row"), F.count(F.lit(1)).alias("copies"),
                                            F.first("signature").alias("signature")).checkpoint()
-    agreeing = least_agreeing(threshold)
-    found = candidate_blocks(contents.select("content", "signature"), agreeing).checkpoint()
+    agreeing, orders = least_agreeing(threshold), sorted_orders(threshold)
+    found = candidate_blocks(contents.select("content", "signature"), agreeing, orders).checkpoint()
     blocks = found.where("`order` IS NULL").select("block", "node")
     labels = connected_components(confirmed_links(docs, contents, blocks, size, threshold, key, text))
-    rest = crowd_blocks(found.where("`order` IS NOT NULL"), labels, agreeing).checkpoint()
+    rest = crowd_blocks(found.where("`order` IS NOT NULL"), labels, agreeing, orders).checkpoint()
     if not rest.isEmpty():
         links = confirmed_links(docs, contents, rest, size, threshold, key, text)
         labels = connected_components(links.union(labels.select("node", "label")))
