@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from copy import deepcopy
 
 import numpy as np
 import pyarrow as pa
@@ -13,20 +12,32 @@ from pyspark.sql import functions as F
 from shiftlens.llm.components import connected_components
 from shiftlens.llm.text import row_key
 from shiftlens.llm.wordhash import SPACE_SEPARATED, mix, shingles, slices, split_words, text_buffer
+from shiftlens.session import materialize
 from shiftlens.sources.tables import read_table
 
-#: Hash functions of a signature, one byte each.
-HASHES = 64
-#: How far apart two documents may be in a sorted order to be compared there, and the prefix they must then share.
-NEIGHBOURS, CROWD_DEPTH = 64, 6
-#: Largest share of the pairs just at the threshold that may have that prefix in common in no sorted order.
-MISSED = 0.0035
+#: Each tree of the forest sorts by hash functions of its own: so many, and two bytes of each.
+TREE_HASHES = 4
+PREFIX_BYTES = 2 * TREE_HASHES
+#: Hash functions, one byte of each, by which neighbours in a sorted order are compared.
+COMPARED = 48
+#: How far apart two documents may be in a sorted order to be compared there.
+NEIGHBOURS = 64
+#: Largest share of the pairs just at the threshold that may have a tree's whole prefix in common in no tree.
+MISSED = 0.0005
 #: Documents on either side of one comparison inside a crowd.
 CROWD_TILE = 4096
 SALTS = 8
 
-_RNG = np.random.default_rng(7)
-_FACTORS = _RNG.integers(0, 1 << 31, HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+
+def trees_for(threshold: int) -> int:
+    """Trees needed to find pairs of ``threshold`` percent similarity; the lower, the more."""
+    found = min(threshold / 100, 0.99) ** TREE_HASHES
+    return int(np.ceil(np.log(MISSED) / np.log1p(-found)))
+
+
+def signature_length(threshold: int) -> int:
+    """Hash functions of a signature: those of all trees, and enough to compare neighbours by others."""
+    return max(TREE_HASHES * trees_for(threshold), TREE_HASHES + COMPARED)
 
 
 def _shingle_sets(column: pa.Array, size: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -38,7 +49,18 @@ def _shingle_sets(column: pa.Array, size: int) -> Iterator[tuple[int, int, np.nd
         yield i, j, np.concatenate([*sets, codes[:0]]), np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int64)
 
 
-def sign_documents(docs: DataFrame, size: int, key: str = "doc_id", text: str = "text") -> DataFrame:
+def min_hashes(codes: np.ndarray, first: np.ndarray, length: int) -> np.ndarray:
+    """The MinHash signature, two bytes per hash function, of each non-empty set ``codes[first[i]:first[i + 1]]``."""
+    short = (codes >> np.uint64(32)).astype(np.uint32)
+    factors = np.random.default_rng(7).integers(0, 1 << 31, length, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+    signature = np.empty((len(first) - 1, length), np.uint16)
+    for k, factor in enumerate(factors):
+        least = np.minimum.reduceat(short * factor, first[:-1])
+        signature[:, k] = mix(least.astype(np.uint64) + np.uint64(k)) & np.uint64(0xFFFF)
+    return signature
+
+
+def sign_documents(docs: DataFrame, size: int, length: int, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row its number of shingles, a hash of its shingle set and the set's MinHash signature."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -46,13 +68,10 @@ def sign_documents(docs: DataFrame, size: int, key: str = "doc_id", text: str =
             for i, j, codes, first in _shingle_sets(batch.column(2), size):
                 count = np.diff(first)
                 full = np.flatnonzero(count)
-                signature = np.zeros((j - i, HASHES), np.uint8)
+                signature = np.zeros((j - i, length), np.uint16)
                 content = np.zeros(j - i, np.uint64)
                 if len(full):
-                    short = (codes >> np.uint64(32)).astype(np.uint32)
-                    for k, factor in enumerate(_FACTORS):
-                        least = np.minimum.reduceat(short * factor, first[full])
-                        signature[full, k] = mix(least.astype(np.uint64) + np.uint64(k)) & np.uint64(255)
+                    signature[full] = min_hashes(codes, np.append(first[full], first[-1]), length)
                     content[full] = np.add.reduceat(mix(codes), first[full])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[i:j], batch.column(1)[i:j], pa.array(count), pa.array(content.view(np.int64)),
@@ -64,17 +83,17 @@ def sign_documents(docs: DataFrame, size: int, key: str = "doc_id", text: str =
         run, f"`{key}` {kind}, row long, n_shingles long, content long, signature binary")
 
 
-def least_agreeing(threshold: int) -> int:
-    """Fewest agreeing signature bytes of a candidate pair: five standard deviations below the threshold."""
+def least_agreeing(threshold: int, hashes: int) -> int:
+    """Fewest of so many hash values that a candidate pair has in common: five standard deviations below the threshold."""
     share = threshold / 100
-    return int(HASHES * share - 5 * np.sqrt(HASHES * share * (1 - share)))
+    return int(hashes * share - 5 * np.sqrt(hashes * share * (1 - share)))
 
 
-def sorted_orders(threshold: int) -> np.ndarray:
-    """The orders of hash functions to sort signatures in; the lower the threshold, the more are needed."""
-    found = min(threshold / 100, 0.99) ** CROWD_DEPTH
-    rng = deepcopy(_RNG)  # every call draws the same orders
-    return np.stack([rng.permutation(HASHES) for _ in range(int(np.ceil(np.log(MISSED) / np.log1p(-found))))])
+def tree_order(signature: np.ndarray, tree: int) -> np.ndarray:
+    """The bytes a tree sorts by: its own hash values, then one byte of each of the functions that follow them."""
+    own = signature[:, TREE_HASHES * tree:TREE_HASHES * (tree + 1)]
+    others = signature[:, (TREE_HASHES * (tree + 1) + np.arange(COMPARED)) % signature.shape[1]]
+    return np.concatenate([own >> 8, own & 255, others & 255], axis=1).astype(np.uint8)
 
 
 def _neighbour_blocks(tree: np.ndarray, order: np.ndarray, node: np.ndarray, agreeing: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -86,7 +105,7 @@ def _neighbour_blocks(tree: np.ndarray, order: np.ndarray, node: np.ndarray, agr
     """
     n = len(node)
     equal = order[1:] == order[:-1]
-    step = np.where(equal.all(1), HASHES, equal.argmin(1))
+    step = np.where(equal.all(1), order.shape[1], equal.argmin(1))
     step[tree[1:] != tree[:-1]] = -1
     shared, reach, linked = step, np.arange(n), np.zeros(n, bool)
     crowd = np.zeros(n + 1, np.int64)
@@ -99,7 +118,7 @@ def _neighbour_blocks(tree: np.ndarray, order: np.ndarray, node: np.ndarray, agr
         if distance == NEIGHBOURS:
             crowd[left] += 1
             np.subtract.at(crowd, left + distance + 1, 1)
-        left = left[np.count_nonzero(order[left] == order[left + distance], axis=1) >= agreeing]
+        left = left[np.count_nonzero(order[left, PREFIX_BYTES:] == order[left + distance, PREFIX_BYTES:], axis=1) >= agreeing]
         reach[left] = left + distance
         linked[left] = linked[left + distance] = True
     ends = np.flatnonzero(np.maximum.accumulate(reach) <= np.arange(n)) + 1
@@ -112,63 +131,69 @@ def _neighbour_blocks(tree: np.ndarray, order: np.ndarray, node: np.ndarray, agr
 
 
 def _crowd_names(tree: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """A number for the tree and the first bytes of each order."""
-    name = tree.astype(np.int64)
-    for k in range(CROWD_DEPTH):
-        name = name << 8 | order[:, k]
-    return name
+    """A number for each tree's prefix; its last seven bits are the tree."""
+    prefix = np.ascontiguousarray(order[:, :PREFIX_BYTES]).view(np.uint64)[:, 0]
+    return (mix(prefix) & ~np.uint64(127) | tree.astype(np.uint64)).view(np.int64)
 
 
-def _byte_rows(column: pa.ChunkedArray) -> np.ndarray:
-    """A column of signatures as a matrix of bytes."""
-    raw = column.combine_chunks().cast(pa.binary(HASHES))
-    return np.frombuffer(raw.buffers()[1], np.uint8)[raw.offset * HASHES:(raw.offset + len(raw)) * HASHES].reshape(-1, HASHES)
+def _matrix(column: pa.Array, kind: type) -> np.ndarray:
+    """A column of byte strings of one length as the rows of a matrix."""
+    values = column.to_pylist()
+    return np.frombuffer(b"".join(values), kind).reshape(len(values), -1)
 
 
-def candidate_blocks(signatures: DataFrame, agreeing: int, orders: np.ndarray) -> DataFrame:
+def candidate_blocks(signatures: DataFrame, agreeing: int, trees: int) -> DataFrame:
     """``block`` and ``node``: small groups of documents that may be near duplicates.
 
-    Each of the forest's trees sorts all signatures in its own order of hash functions. A range of a
-    sorted order is one task's work, however many documents look alike. Rows with ``order`` are no such
-    group: they list the members of a crowd, which :func:`crowd_blocks` compares.
+    Each of the forest's trees sorts all signatures in its own order. A range of a sorted order is one
+    task's work, however many documents look alike. Rows with ``crowded`` are no such group: they list the
+    documents that share a tree's whole prefix where too many do, or where the border of a range may part
+    them. :func:`crowd_blocks` compares these.
     """
-    spread = signatures.select("content", "signature").mapInArrow(_expand_trees(orders), "tree int, `order` binary, node long")
 
-    def groups(names: np.ndarray, nodes: np.ndarray, sorted_: pa.Array | None = None) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(nodes, pa.int64()), pa.nulls(len(nodes), pa.binary()) if sorted_ is None else sorted_],
-                                          names=["block", "node", "order"])
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                signature = _matrix(batch.column(1), np.uint16)
+                for tree in range(trees):
+                    order = pa.array([s.tobytes() for s in tree_order(signature, tree)], pa.binary())
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(signature), tree, np.int32)), order, batch.column(0)], names=["tree", "order", "node"])
+
+    def groups(names: np.ndarray, nodes: np.ndarray, crowded: bool) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(nodes, pa.int64()), pa.array(np.full(len(nodes), crowded))],
+                                          names=["block", "node", "crowded"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = None
         for batch in batches:
             table = pa.Table.from_batches([batch])
             table = table if kept is None else pa.concat_tables([kept, table])
-            tree, order, node = table.column(0).to_numpy(), _byte_rows(table.column(1)), table.column(2).to_numpy()
+            if not table.num_rows:
+                continue
+            tree, order, node = table.column(0).to_numpy(), _matrix(table.column(1), np.uint8), table.column(2).to_numpy()
             blocks, crowded = _neighbour_blocks(tree, order, node, agreeing)
             crowds = _crowd_names(tree, order)
             # A crowd may go on in the range before or after this one.
-            crowded |= (crowds == crowds[-1]) | ((crowds == crowds[0]) & (kept is None)) if len(crowds) else False
+            crowded |= (crowds == crowds[-1]) | ((crowds == crowds[0]) & (kept is None))
             kept = table.slice(max(0, table.num_rows - NEIGHBOURS)).combine_chunks()
             if blocks:
                 names = [int(mix(b.view(np.uint64)).sum(dtype=np.uint64).view(np.int64)) for b in blocks]
-                yield groups(np.repeat(np.array(names), [len(b) for b in blocks]), np.concatenate(blocks))
+                yield groups(np.repeat(np.array(names), [len(b) for b in blocks]), np.concatenate(blocks), False)
             if crowded.any():
-                yield groups(crowds[crowded], node[crowded], table.column(1).combine_chunks().filter(pa.array(crowded)))
+                yield groups(crowds[crowded], node[crowded], True)
 
+    spread = signatures.select("content", "signature").mapInArrow(expand, "tree int, `order` binary, node long")
     return (spread.repartitionByRange("tree", "order", "node").sortWithinPartitions("tree", "order", "node")
-            .mapInArrow(run, "block long, node long, `order` binary").distinct())
+            .mapInArrow(run, "block long, node long, crowded boolean").distinct())
 
 
-def _compare_crowd(agreeing: int, orders: np.ndarray):
+def _compare_crowd(agreeing: int):
     """Blocks of the candidate pairs between the strangers of a crowd and its members, from one tile of both."""
 
     def compare(tile: pa.Table) -> pa.Table:
-        crowd = tile.column("crowd")[0].as_py() if tile.num_rows else 0
-        tree = crowd >> 8 * CROWD_DEPTH
+        tree = tile.column("crowd")[0].as_py() & 127 if tile.num_rows else 0
         node, label = tile.column("node").to_numpy(), tile.column("label").to_numpy()
-        order, asks = _byte_rows(tile.column("order")), tile.column("asks").to_numpy()
-        signature = np.empty_like(order)
-        signature[:, orders[tree]] = order
+        signature, asks = _matrix(tile.column("signature"), np.uint16), tile.column("asks").to_numpy()
         strangers, members = np.flatnonzero(asks), np.flatnonzero(~asks)
         strangers = strangers[np.argsort(label[strangers], kind="stable")]
         names, nodes = [], []
@@ -177,8 +202,9 @@ def _compare_crowd(agreeing: int, orders: np.ndarray):
             near = np.stack([np.count_nonzero(signature[members] == signature[q], axis=1) >= agreeing for q in some])
             near &= label[some][:, None] != label[members][None, :]
             q, m = np.nonzero(near)
-            for earlier in orders[:tree, :CROWD_DEPTH]:  # a pair that shares an earlier crowd was compared there
-                new = (signature[some[q]][:, earlier] != signature[members[m]][:, earlier]).any(1)
+            for earlier in range(0, TREE_HASHES * tree, TREE_HASHES):  # a pair that shares an earlier crowd was compared there
+                own = slice(earlier, earlier + TREE_HASHES)
+                new = (signature[some[q], own] != signature[members[m], own]).any(1)
                 q, m = q[new], m[new]
             found = np.unique(m)
             for j in range(0, len(found), 2 * NEIGHBOURS):
@@ -192,13 +218,13 @@ def _compare_crowd(agreeing: int, orders: np.ndarray):
     return compare
 
 
-def crowd_blocks(crowds: DataFrame, labels: DataFrame, agreeing: int, orders: np.ndarray) -> DataFrame:
+def crowd_blocks(crowds: DataFrame, labels: DataFrame, signatures: DataFrame, agreeing: int) -> DataFrame:
     """``block`` and ``node`` for the candidate pairs that lie too far apart in crowded parts of a sorted order.
 
     Most of a crowd usually is one component by now (``labels``). Only the others, its strangers, are
     compared with all members, in tiles of bounded size.
     """
-    members = (crowds.select(F.col("block").alias("crowd"), "node", "order").join(labels, "node", "left")
+    members = (crowds.select(F.col("block").alias("crowd"), "node").join(labels, "node", "left")
                .withColumns({"label": F.coalesce("label", "node"), "salt": F.pmod(F.xxhash64("node"), F.lit(SALTS)).cast("int")}))
     parts = members.groupBy("crowd", "label").agg(F.count(F.lit(1)).alias("n"))
     mixed = (parts.groupBy("crowd").agg(F.sum("n").alias("size"), F.max("n").alias("largest"), F.max_by("label", F.struct("n", "label")).alias("main"))
@@ -206,27 +232,12 @@ def crowd_blocks(crowds: DataFrame, labels: DataFrame, agreeing: int, orders: np
              .select("crowd", "main", F.ceil(F.col("size") / CROWD_TILE).alias("rows"), F.ceil((F.col("size") - F.col("largest")) / CROWD_TILE).alias("columns"),
                      F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
     spot = F.xxhash64("node", F.lit("tile"))
-    found = members.join(mixed, ["crowd", "salt"]).withColumns({"row": F.pmod(spot, "rows"), "column": F.pmod(spot, "columns")})
-    columns = ["crowd", "node", "label", "order"]
+    found = (members.join(mixed, ["crowd", "salt"]).join(signatures.select(F.col("content").alias("node"), "signature"), "node")
+             .withColumns({"row": F.pmod(spot, "rows"), "column": F.pmod(spot, "columns")}))
+    columns = ["crowd", "node", "label", "signature"]
     everyone = found.select(*columns, F.lit(False).alias("asks"), "row", F.explode(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1)).alias("column"))
     strangers = found.where("label <> main").select(*columns, F.lit(True).alias("asks"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1)).alias("row"), "column")
-    return everyone.unionByName(strangers).groupBy("crowd", "row", "column").applyInArrow(_compare_crowd(agreeing, orders), "block long, node long").distinct()
-
-
-def _expand_trees(orders: np.ndarray):
-    """Every signature once in each of the orders."""
-
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            signature = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint8).reshape(-1, HASHES)
-            for tree, order in enumerate(orders):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(signature), tree, np.int32)), pa.array([s.tobytes() for s in signature[:, order]], pa.binary()), batch.column(0)],
-                    names=["tree", "order", "node"])
-
-    return expand
+    return everyone.unionByName(strangers).groupBy("crowd", "row", "column").applyInArrow(_compare_crowd(agreeing), "block long, node long").distinct()
 
 
 def _confirm_links(threshold: int):
@@ -294,15 +305,15 @@ def find_near_duplicates(docs: DataFrame, size: int = 5, threshold: int = 80, ke
     without words is linked with nothing. Rows without key take their component's smallest key, null
     if all lack one. Repeated rows are copies of one document.
     """
-    signed = sign_documents(docs, size, key, text).checkpoint()
+    length = signature_length(threshold)
+    signed = materialize(sign_documents(docs, size, length, key, text))
     full = signed.where("n_shingles > 0")
     contents = full.groupBy("content").agg(F.min(key).alias("least"), F.min("row").alias("row"), F.count(F.lit(1)).alias("copies"),
                                            F.first("signature").alias("signature")).checkpoint()
-    agreeing, orders = least_agreeing(threshold), sorted_orders(threshold)
-    found = candidate_blocks(contents.select("content", "signature"), agreeing, orders).checkpoint()
-    blocks = found.where("`order` IS NULL").select("block", "node")
+    found = candidate_blocks(contents, least_agreeing(threshold, COMPARED), trees_for(threshold)).checkpoint()
+    blocks = found.where("NOT crowded").select("block", "node")
     labels = connected_components(confirmed_links(docs, contents, blocks, size, threshold, key, text))
-    rest = crowd_blocks(found.where("`order` IS NOT NULL"), labels, agreeing, orders).checkpoint()
+    rest = crowd_blocks(found.where("crowded"), labels, contents, least_agreeing(threshold, length)).checkpoint()
     if not rest.isEmpty():
         links = confirmed_links(docs, contents, rest, size, threshold, key, text)
         labels = connected_components(links.union(labels.select("node", "label")))
