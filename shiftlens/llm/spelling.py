@@ -113,28 +113,25 @@ def node_pairs(words: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rank, n, word, before, behind in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                before, behind = np.array(before), np.array(behind)[::-1]
-                letters = np.frombuffer(word.encode("utf-32-le"), np.uint32)
-                last = np.append(letters[1:] != letters[:-1], True)
-                size = len(before) + len(letters)
-                yield pa.RecordBatch.from_arrays(
-                    [np.concatenate([before, before[:-1]]), np.concatenate([behind, behind[1:]]), np.full(size, rank), np.full(size, n),
-                     np.concatenate([np.full(len(before), WHOLE), np.where(last, LAST_OPEN, OPEN)]).astype(np.int32)],
-                    names=["before", "behind", "rank", "n", "kind"])
-
-    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, rows = [], 0
-        for batch in run(batches):
-            waiting.append(batch)
-            rows += batch.num_rows
-            if rows > 50_000:
-                yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
-                waiting, rows = [], 0
-        if waiting:
-            yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
-
-    return words.select("rank", "n", "word", "nodes", "back").mapInArrow(joined, "before long, behind long, rank long, n long, kind int")
+            rank, n, word, nodes, back = batch.columns
+            if not batch.num_rows:
+                continue
+            before, sizes = nodes.flatten().to_numpy(), nodes.value_lengths().to_numpy()
+            ends = np.cumsum(sizes)
+            starts = ends - sizes
+            # A word of n letters has n + 1 nodes each way; those behind count from its end.
+            behind = back.flatten().to_numpy()[np.repeat(starts + ends - 1, sizes) - np.arange(ends[-1])]
+            letters = np.frombuffer("".join(word.to_pylist()).encode("utf-32-le"), np.uint32)
+            last = np.append(letters[1:] != letters[:-1], True)
+            last[np.cumsum(sizes - 1) - 1] = True
+            ranks, counts = rank.to_numpy(), n.to_numpy()
+            yield pa.RecordBatch.from_arrays(
+                [np.concatenate([before, np.delete(before, ends - 1)]), np.concatenate([behind, np.delete(behind, starts)]),
+                 np.concatenate([np.repeat(ranks, sizes), np.repeat(ranks, sizes - 1)]), np.concatenate([np.repeat(counts, sizes), np.repeat(counts, sizes - 1)]),
+                 np.concatenate([np.full(len(before), WHOLE), np.where(last, LAST_OPEN, OPEN)]).astype(np.int32)],
+                names=["before", "behind", "rank", "n", "kind"])
+
+    return words.select("rank", "n", "word", "nodes", "back").mapInArrow(run, "before long, behind long, rank long, n long, kind int")
 
 
 def near_words(pairs: DataFrame) -> DataFrame:
