@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from copy import deepcopy
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,7 @@ ENDINGS = 256
 LOOKED_UP = 1 << 20
 CONTEXT, DIMENSIONS = 3, 16
 ROUNDS = 3
+SCORED = 128
 BATCH, NOISE, STEP = 2048, 64, np.float32(0.1)
 END = 0
 
@@ -179,17 +180,27 @@ class LogBilinearModel:
             flat -= STEP * to_position / np.sqrt(self.steps[3])
 
     def log_probabilities(self, classes: np.ndarray, context: np.ndarray) -> np.ndarray:
-        """Natural log-probability of each class after its context, normalised over all classes."""
+        """Natural log-probability of each class after its context, normalised over all classes.
+
+        Training keeps totals near one, so they are summed as they are, in blocks that stay in the processor's
+        cache; a block whose totals leave the range of its numbers is summed again from its largest scores.
+        """
         _, outputs, bias, _ = self.parameters
+        weights = np.ascontiguousarray(np.concatenate([outputs, bias], axis=1).T)
+        ones, buffer = np.ones(weights.shape[1], np.float32), np.empty((SCORED, weights.shape[1]), np.float32)
+        predicted = np.concatenate([self.predicted(context), np.ones((len(context), 1), np.float32)], axis=1)
         out = np.empty(len(classes))
-        for at in range(0, len(classes), BATCH):
-            part = slice(at, at + BATCH)
-            scores = self.predicted(context[part]) @ outputs.T
-            scores += bias[:, 0]
-            scores -= scores.max(1, keepdims=True)
-            own = scores[np.arange(len(scores)), classes[part]]
-            np.exp(scores, out=scores)
-            out[part] = own - np.log(scores.sum(1))
+        for at in range(0, len(classes), SCORED):
+            some = predicted[at:at + SCORED]
+            scores = np.matmul(some, weights, out=buffer[:len(some)])
+            own = scores[np.arange(len(some)), classes[at:at + SCORED]]
+            with np.errstate(over="ignore"):
+                total = np.exp(scores, out=scores) @ ones
+            if total.min() < 1e-30 or not np.isfinite(total.max()):
+                scores = some @ weights
+                largest = scores.max(1)
+                own, total = own - largest, np.exp(scores - largest[:, None]) @ ones
+            out[at:at + SCORED] = own - np.log(total)
         return out
 
     def to_bytes(self) -> bytes:
@@ -205,7 +216,9 @@ class LogBilinearModel:
 def train(docs: DataFrame, vocabulary: Vocabulary) -> LogBilinearModel:
     """Fit the model on all texts of ``docs`` (row, text), a part of them in each round."""
     context = docs.sparkSession.sparkContext
-    model, shared = LogBilinearModel(vocabulary.class_tokens), context.broadcast(vocabulary)
+    own = vocabulary.own > 0
+    classes = replace(vocabulary, words=vocabulary.words[own], counts=vocabulary.counts[own], own=vocabulary.own[own])
+    model, shared = LogBilinearModel(vocabulary.class_tokens), context.broadcast(classes)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, total = 0, 0.0

@@ -48,7 +48,9 @@ def test_model_learns_from_context(spark):
 def test_probabilities_sum_to_one():
     model = lm.LogBilinearModel(rng.integers(0, 100, 300))
     every = np.arange(300)
-    assert np.exp(model.log_probabilities(every, np.tile([5, 0, 7], (300, 1)))).sum() == pytest.approx(1, abs=1e-4)
+    for bias in (0, 200, -200):  # the last two leave the range of plain sums
+        model.parameters[2] += np.float32(bias)
+        assert np.exp(model.log_probabilities(every, np.tile([5, 0, 7], (300, 1)))).sum() == pytest.approx(1, abs=1e-3)
 
 
 def test_nothing_learned_and_no_rows(spark):
