@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from shiftlens.session import materialize
 
 #: Distinct words that a task counts before it hands them on.
-WORDS_AT_ONCE = 500_000
+WORDS_AT_ONCE = 200_000
 #: What a row of the pair dictionary stands for: a whole word, a word with one letter left open, and the last
 #: of equal letters left open. Leaving out any of equal letters gives the same word, so only the last one counts.
 WHOLE, OPEN, LAST_OPEN = 0, 1, 2
@@ -41,9 +41,9 @@ def count_words(docs: DataFrame, text: str = "text", least_length: int = 1) -> D
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: Counter = Counter()
         for batch in batches:
-            for value in batch.column(0).to_pylist():
-                if value:  # one byte for each character; those that no word contains become question marks
-                    total.update(runs.findall(value.encode("latin-1", "replace").lower()))
+            for value in batch.column(0):
+                if value.is_valid:  # one byte for each character; those that no word contains become question marks
+                    total.update(runs.findall(value.as_py().encode("latin-1", "replace").lower()))
                 if len(total) > WORDS_AT_ONCE:
                     yield counted(total)
                     total.clear()
