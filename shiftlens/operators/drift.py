@@ -22,8 +22,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftlens.functions.pvalues import chi2_sf, ks_pvalue
-from shiftlens.operators.profile import category_counts, strict_edges, to_long, value_counts
+from shiftlens.operators.profile import strict_edges, to_long
 from shiftlens.operators.ranks import search_sorted
+from shiftlens.session import materialize
 
 EPS = 1e-4
 KS_P_THRESHOLD = 0.05
@@ -69,16 +70,20 @@ def _prepared_reference(ref: DataFrame, ref_keys: Sequence[str]) -> DataFrame:
     return out
 
 
-def numeric_histogram(batch: DataFrame, ref: DataFrame, cols: Sequence[str], keys: Sequence[str],
-                      ref_keys: Sequence[str] = ()) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Scan the batch once; return ``(hist, groups, prepared_ref)``.
+def _weighted(batch: DataFrame, weight: str | None) -> DataFrame:
+    return batch.withColumn("_cnt", F.lit(1).cast("long") if weight is None else F.col(weight).cast("long"))
+
+
+def numeric_cells(batch: DataFrame, prep: DataFrame, cols: Sequence[str], keys: Sequence[str],
+                  ref_keys: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+    """Count the values of every batch and feature by their place in the baseline; one scan of the batch.
 
-    ``hist``: ``keys, ref_keys, feature, _a, _b, _bin, _cnt`` where ``_a`` / ``_b`` count the
-    reference points below / at or below a value and ``_bin`` is its PSI bin (0 below the first
-    edge, ``nb + 1`` above the last). ``groups``: ``keys, ref_keys, feature, rows, n`` for every
-    batch and reference feature, also where the batch column is entirely NULL.
+    ``keys, ref_keys, feature, _a, _b, _bin, _cnt``, where ``_a`` / ``_b`` count the reference points
+    below / at or below a value and ``_bin`` is its PSI bin (0 below the first edge, ``nb + 1`` above the
+    last). Missing values have a cell without places. There are never more cells than the baseline has
+    places. A row counts ``weight`` times, which may be negative, so counts of batches can be added and
+    taken back.
     """
-    prep = _prepared_reference(ref, ref_keys)
     present = [c for c in cols if c in batch.columns]
     slim = F.broadcast(prep.select(*ref_keys, "feature", "_u", "edges", "_nb"))
     sizes = prep.agg(F.max(F.size("_u")).alias("u"), F.max(F.size("edges")).alias("e")).first()
@@ -86,7 +91,7 @@ def numeric_histogram(batch: DataFrame, ref: DataFrame, cols: Sequence[str], key
     max_e = max(1, sizes["e"] or 1)
     shared = [k for k in ref_keys if k in keys]
     only_ref = [k for k in ref_keys if k not in keys]
-    long_df = to_long(batch, keys, present).withColumn("_cnt", F.lit(1))
+    long_df = to_long(_weighted(batch, weight), [*keys, "_cnt"], present, drop_nulls=False)
     if only_ref:  # with several baselines per batch, each different value meets them once, not each row
         long_df = long_df.groupBy(*keys, "feature", "value").agg(F.sum("_cnt").alias("_cnt"))
     long_df = long_df.join(slim, [*shared, "feature"])
@@ -94,16 +99,44 @@ def numeric_histogram(batch: DataFrame, ref: DataFrame, cols: Sequence[str], key
     long_df = search_sorted(long_df, "_u", "value", "_b", max_u, strict=False)
     long_df = search_sorted(long_df, "edges", "value", "_c", max_e, strict=False)
     nb = F.col("_nb")
-    long_df = long_df.withColumn(
-        "_bin",
-        F.when(F.col("_c") == 0, F.lit(0))
-        .when(F.col("_c") <= nb, F.col("_c"))
-        .when(F.col("value") == F.element_at("edges", -1), nb)
-        .otherwise(nb + 1))
-    hist = long_df.groupBy(*keys, *only_ref, "feature", "_a", "_b", "_bin").agg(F.sum("_cnt").alias("_cnt"))
-    groups = value_counts(batch, present, keys).join(
-        F.broadcast(prep.select(*ref_keys, "feature").distinct()), [*shared, "feature"])
-    return hist, groups, prep
+    place = (F.when(F.col("_c") == 0, F.lit(0))
+             .when(F.col("_c") <= nb, F.col("_c"))
+             .when(F.col("value") == F.element_at("edges", -1), nb)
+             .otherwise(nb + 1))
+    known = F.col("value").isNotNull()
+    return (long_df.select(*keys, *only_ref, "feature", "_cnt", F.when(known, F.col("_a")).alias("_a"),
+                           F.when(known, F.col("_b")).alias("_b"), F.when(known, place).alias("_bin"))
+            .groupBy(*keys, *only_ref, "feature", "_a", "_b", "_bin").agg(F.sum("_cnt").alias("_cnt")))
+
+
+def category_cells(batch: DataFrame, cols: Sequence[str], keys: Sequence[str], weight: str | None = None) -> DataFrame:
+    """``keys, feature, category, _cnt``: how often each category occurs; missing values count as null."""
+    present = [c for c in cols if c in batch.columns]
+    return (to_long(_weighted(batch, weight), [*keys, "_cnt"], present, "string", "category", drop_nulls=False)
+            .groupBy(*keys, "feature", "category").agg(F.sum("_cnt").alias("_cnt")))
+
+
+def cell_totals(cells: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
+    """``keys, feature, rows, n``: all rows and those with a value, also where no row has one."""
+    return cells.groupBy(*keys, "feature").agg(
+        F.sum("_cnt").alias("rows"), F.coalesce(F.sum(F.when(F.col(value).isNotNull(), F.col("_cnt"))), F.lit(0)).alias("n"))
+
+
+def _numeric_counts(cells: DataFrame, prep: DataFrame, keys: Sequence[str], ref_keys: Sequence[str]
+                    ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    only_ref = [k for k in ref_keys if k not in keys]
+    return cells.where(F.col("_a").isNotNull()), cell_totals(cells, "_a", [*keys, *only_ref]), prep
+
+
+def numeric_histogram(batch: DataFrame, ref: DataFrame, cols: Sequence[str], keys: Sequence[str],
+                      ref_keys: Sequence[str] = ()) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Scan the batch once; return ``(hist, groups, prepared_ref)``.
+
+    ``hist`` has the :func:`numeric_cells` with a value, ``groups`` the totals of every batch and
+    reference feature, also where the batch column is entirely NULL.
+    """
+    prep = _prepared_reference(ref, ref_keys)
+    return _numeric_counts(materialize(numeric_cells(batch, prep, cols, keys, ref_keys)), prep, keys, ref_keys)
 
 
 def ks_distance(hist: DataFrame, groups: DataFrame, prep: DataFrame, keys: Sequence[str],
@@ -191,40 +224,55 @@ def out_of_range(hist: DataFrame, groups: DataFrame, prep: DataFrame, keys: Sequ
 
 def categorical_scores(batch: DataFrame, freqs: DataFrame, cat_features: DataFrame, cols: Sequence[str],
                        keys: Sequence[str], ref_keys: Sequence[str] = (), eps: float = EPS) -> DataFrame:
+    """:func:`category_scores` of the rows of ``batch``, which is scanned once."""
+    return category_scores(materialize(category_cells(batch, cols, keys)), freqs, cat_features, keys, ref_keys, eps)
+
+
+def category_scores(cells: DataFrame, freqs: DataFrame, cat_features: DataFrame, keys: Sequence[str],
+                    ref_keys: Sequence[str] = (), eps: float = EPS) -> DataFrame:
     """``keys, ref_keys, feature, n, psi, chi2_stat, dof`` per batch and categorical feature.
 
     PSI runs over baseline and batch categories together (an unseen category expects ``eps``).
     Chi-square has a cell per baseline category plus one pooled cell for unseen values (expected
     ``eps * n``), expectations rescaled to total ``n``; it is NULL below ``MIN_CHI2_N`` values or
-    without baseline frequencies. With E_i = f_i n / T (T the sum of expected shares) the
-    statistic is ``T / n * sum(o_i^2 / f_i) - n``, so only categories that occur in a batch need a cell.
+    without baseline frequencies. A category that does not occur adds its expectation, so only those that
+    occur need a cell: the statistic is the sum of ``(o - e)^2 / e`` over these plus what ``n`` exceeds
+    their expectations by.
     The PSI of a batch without values is a sum over the baseline alone; each category that occurs
     changes it by the difference between its terms.
     """
-    present = [c for c in cols if c in batch.columns]
     gk = _group_keys(keys, ref_keys)
     shared = [k for k in ref_keys if k in keys]
-    feats = cat_features.select(*ref_keys, "feature").distinct()
-    groups = value_counts(batch, present, keys).join(F.broadcast(feats), [*shared, "feature"])
-    counts = category_counts(batch, present, keys).join(F.broadcast(feats), [*shared, "feature"])
+    feats = F.broadcast(cat_features.select(*ref_keys, "feature").distinct())
+    groups = cell_totals(cells, "category", keys).join(feats, [*shared, "feature"])
+    counts = cells.where(F.col("category").isNotNull() & (F.col("_cnt") != 0)).join(feats, [*shared, "feature"])
     freqs = freqs.select(*ref_keys, "feature", "category", "frequency")
     absent = psi_term(F.lit(0.0), F.col("frequency"), eps)
     base = freqs.groupBy(*ref_keys, "feature").agg(
         F.sum(absent).alias("_absent"), F.sum("frequency").alias("_fsum"), F.count("frequency").alias("_kseen"))
-    o = F.col("count").cast("double")
+    o = F.col("_cnt").cast("double")
     seen = F.col("frequency").isNotNull()
     change = psi_term(o / F.col("_n"), F.coalesce("frequency", F.lit(eps)), eps) - F.when(seen, absent).otherwise(0.0)
-    agg = (counts.join(freqs, [*ref_keys, "feature", "category"], "left").join(groups.select(*gk, F.col("n").cast("double").alias("_n")), gk).groupBy(*gk).agg(
-        F.sum(change).alias("_change"),
-        F.sum(F.when(seen, o * o / F.col("frequency"))).alias("_s1"),
-        F.sum(F.when(~seen, o)).alias("_unseen")))
-    out = groups.join(agg, gk, "left").join(base, [*ref_keys, "feature"], "left").withColumns({
-        "_psi": F.coalesce("_absent", F.lit(0.0)) + F.coalesce("_change", F.lit(0.0)), "_s1": F.coalesce("_s1", F.lit(0.0))})
-    nn = F.col("n").cast("double")
-    unseen = F.coalesce(F.col("_unseen"), F.lit(0.0))
-    has_unseen = unseen > 0
-    total = F.col("_fsum") + F.when(has_unseen, F.lit(eps)).otherwise(F.lit(0.0))
-    stat = total / nn * (F.col("_s1") + F.when(has_unseen, unseen * unseen / F.lit(eps)).otherwise(0.0)) - nn
+    found = counts.join(freqs, [*ref_keys, "feature", "category"], "left").join(groups.select(*gk, F.col("n").cast("double").alias("_n")), gk)
+    unseen = found.groupBy(*gk).agg(F.coalesce(F.sum(F.when(~seen, o)), F.lit(0.0)).alias("_unseen"))
+    total = F.col("_fsum") + F.when(F.col("_unseen") > 0, F.lit(eps)).otherwise(F.lit(0.0))
+    # Expectations need the number of unseen values, so totals come first; both tables hold cells, not rows.
+    scale = groups.select(*gk, F.col("n").alias("_rows")).join(unseen, gk, "left").join(base.select(*ref_keys, "feature", "_fsum"), [*ref_keys, "feature"], "left").select(
+        *gk, (F.try_divide(F.col("_rows").cast("double"), total)).alias("_scale"))
+    expected = F.col("frequency") * F.col("_scale")
+    agg = found.join(scale, gk).groupBy(*gk).agg(
+        F.sum(change).alias("_change"), F.first("_scale").alias("_scale"),
+        F.sum(F.when(seen, F.pow(o - expected, F.lit(2)) / expected)).alias("_s1"),
+        F.sum(F.when(seen, expected)).alias("_e"),
+        F.sum(F.when(~seen, o)).alias("_unseen"))
+    out = groups.join(agg, gk, "left").join(base, [*ref_keys, "feature"], "left").withColumn(
+        "_psi", F.coalesce("_absent", F.lit(0.0)) + F.coalesce("_change", F.lit(0.0)))
+    unseen_n = F.coalesce(F.col("_unseen"), F.lit(0.0))
+    has_unseen = unseen_n > 0
+    unseen_e = F.lit(eps) * F.col("_scale")
+    pooled = F.when(has_unseen, F.pow(unseen_n - unseen_e, F.lit(2)) / unseen_e).otherwise(F.lit(0.0))
+    missing = F.col("_fsum") * F.col("_scale") - F.coalesce("_e", F.lit(0.0))
+    stat = F.coalesce("_s1", F.lit(0.0)) + pooled + F.greatest(missing, F.lit(0.0))
     cells_n = F.coalesce(F.col("_kseen"), F.lit(0)) + F.when(has_unseen, F.lit(1)).otherwise(F.lit(0))
     valid = (F.col("n") >= MIN_CHI2_N) & (F.coalesce(F.col("_kseen"), F.lit(0)) > 0)
     return out.select(
@@ -239,7 +287,20 @@ def score_batches(batch: DataFrame, num_ref: DataFrame | None, freqs: DataFrame
                   keys: Sequence[str], ref_keys: Sequence[str] = (), ks_p: float = KS_P_THRESHOLD,
                   psi_max: float = PSI_THRESHOLD, chi2_p: float = CHI2_P_THRESHOLD, digits: int | None = 5
                   ) -> DataFrame:
-    """Every reference feature for every batch, with a verdict.
+    """Every reference feature for every batch, with a verdict; see :func:`score_cells`."""
+    numeric_part = categorical_part = None
+    if num_ref is not None and numeric:
+        prep = _prepared_reference(num_ref, ref_keys)
+        numeric_part = materialize(numeric_cells(batch, prep, numeric, keys, ref_keys)), prep
+    if cat_features is not None and categorical:
+        categorical_part = materialize(category_cells(batch, categorical, keys)), freqs, cat_features
+    return score_cells(numeric_part, categorical_part, keys, ref_keys, ks_p, psi_max, chi2_p, digits)
+
+
+def score_cells(numeric: tuple[DataFrame, DataFrame] | None, categorical: tuple[DataFrame, DataFrame, DataFrame] | None,
+                keys: Sequence[str], ref_keys: Sequence[str] = (), ks_p: float = KS_P_THRESHOLD,
+                psi_max: float = PSI_THRESHOLD, chi2_p: float = CHI2_P_THRESHOLD, digits: int | None = 5) -> DataFrame:
+    """All scores from counted cells: numeric ones with their reference, categories with theirs.
 
     Numerical drift: ``ks_p_value < ks_p or psi > psi_max``; categorical: ``psi > psi_max or
     chi2_p_value < chi2_p``; verdicts use unrounded values, returned scores are rounded to
@@ -249,8 +310,8 @@ def score_batches(batch: DataFrame, num_ref: DataFrame | None, freqs: DataFrame
     gk = _group_keys(keys, ref_keys)
     parts = []
     rnd = (lambda c: F.round(c, digits)) if digits is not None else (lambda c: c)
-    if num_ref is not None and numeric:
-        hist, groups, prep = numeric_histogram(batch, num_ref, numeric, keys, ref_keys)
+    if numeric is not None:
+        hist, groups, prep = _numeric_counts(*numeric, keys, ref_keys)
         ks = ks_distance(hist, groups, prep, keys, ref_keys)
         bins = psi_bins(hist, groups, prep, keys, ref_keys)
         psi = numeric_psi(bins, groups, keys, ref_keys)
@@ -261,8 +322,8 @@ def score_batches(batch: DataFrame, num_ref: DataFrame | None, freqs: DataFrame
             rnd(F.col("ks_stat")).alias("ks_stat"), rnd(F.col("ks_p_value")).alias("ks_p_value"),
             F.lit(None).cast("double").alias("chi2_stat"), F.lit(None).cast("int").alias("dof"),
             F.lit(None).cast("double").alias("chi2_p_value"), F.coalesce(drifted, F.lit(False)).alias("is_drifted")))
-    if cat_features is not None and categorical:
-        c = categorical_scores(batch, freqs, cat_features, categorical, keys, ref_keys)
+    if categorical is not None:
+        c = category_scores(*categorical, keys, ref_keys)
         c = c.withColumn("chi2_p_value", chi2_sf(F.col("chi2_stat"), F.col("dof")))
         drifted = (F.col("psi") > psi_max) | F.coalesce(F.col("chi2_p_value") < chi2_p, F.lit(False))
         parts.append(c.select(
@@ -284,10 +345,16 @@ def incidents(scores: DataFrame, batch: DataFrame, keys: Sequence[str], order: d
     every row of the batch. The id is derived from ``id_from`` (by default the first key as
     ``yyyyMMdd``), so reruns and replays give the same id.
     """
+    sizes = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("batch_sample_size"))
+    return sized_incidents(scores, sizes, keys, order, id_prefix, id_from)
+
+
+def sized_incidents(scores: DataFrame, sizes: DataFrame, keys: Sequence[str], order: dict[str, int],
+                    id_prefix: str = "inc_", id_from: Column | None = None) -> DataFrame:
+    """:func:`incidents` of batches whose ``batch_sample_size`` is known."""
     ordinal = F.create_map(*[x for f, i in order.items() for x in (F.lit(f), F.lit(i))])
     drifted = scores.where(F.col("is_drifted")).groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.struct(ordinal[F.col("feature")].alias("o"), F.col("feature")))).alias("_d"))
-    sizes = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("batch_sample_size"))
     ident = id_from if id_from is not None else F.date_format(F.col(keys[0]), "yyyyMMdd")
     out = sizes.join(drifted, list(keys), "left").withColumn(
         "drifted_features", F.coalesce(F.transform("_d", lambda s: s["feature"]), F.array().cast("array<string>")))

@@ -70,13 +70,18 @@ class DriftContext:
     cat_features: DataFrame
 
 
-def context(spark: SparkSession, data_dir: str, empirical: bool = False) -> DriftContext:
-    """Current applications, 2025 batches and the collected pre-2025 baseline."""
-    cur = loan.current_table(spark, data_dir, [*loan.FEATURES, "applied_at", "branch_id", "channel"])
+def context(spark: SparkSession, data_dir: str, empirical: bool = False, numeric: bool = True, categorical: bool = True
+            ) -> DriftContext:
+    """Current applications, 2025 batches and the collected pre-2025 baseline.
+
+    Jobs that score features of one kind only leave the other out of the baseline.
+    """
+    features = [*(loan.NUMERIC if numeric else []), *(loan.CATEGORICAL if categorical else [])]
+    cur = loan.current_table(spark, data_dir, [*features, "applied_at", "branch_id", "channel"])
     base = loan.baseline(cur)
-    profile, freqs = build_baseline(base, loan.NUMERIC, loan.CATEGORICAL)
+    profile, freqs = build_baseline(base, loan.NUMERIC if numeric else [], loan.CATEGORICAL if categorical else [])
     profile = small_table(profile)
-    freqs = materialize(freqs)
+    freqs = materialize(freqs) if categorical else None
     shares = None
     if empirical:
         ref0 = D.numeric_reference(profile)
@@ -93,7 +98,7 @@ def daily_scores(ctx: DriftContext, digits: int | None = 5) -> DataFrame:
 
 def psi_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric PSI bin edges: the baseline deciles forced to increase strictly."""
-    ctx = context(spark, data_dir)
+    ctx = context(spark, data_dir, categorical=False)
     return ctx.num_ref.select("feature", "edges")
 
 
@@ -103,14 +108,14 @@ def _numeric_parts(ctx: DriftContext):
 
 def ks_statistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """KS distance of each daily batch against the 101 baseline percentiles, per numeric feature."""
-    ctx = context(spark, data_dir)
+    ctx = context(spark, data_dir, categorical=False)
     hist, groups, prep = _numeric_parts(ctx)
     return D.ks_distance(hist, groups, prep, BATCH_KEYS).select("batch_date", "feature", "n", "ks_stat")
 
 
 def ks_p_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-sided KS p-value per daily batch and numeric feature (exact up to 10,000 values)."""
-    ctx = context(spark, data_dir)
+    ctx = context(spark, data_dir, categorical=False)
     hist, groups, prep = _numeric_parts(ctx)
     ks = D.with_ks_pvalue(D.ks_distance(hist, groups, prep, BATCH_KEYS))
     return ks.select("batch_date", "feature", "ks_stat", "ks_p_value")
@@ -118,7 +123,7 @@ def ks_p_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def psi_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each daily batch in each baseline PSI bin, empty bins included."""
-    ctx = context(spark, data_dir)
+    ctx = context(spark, data_dir, categorical=False)
     hist, groups, prep = _numeric_parts(ctx)
     return D.psi_bins(hist, groups, prep, BATCH_KEYS).select(
         "batch_date", "feature", F.col("bin").cast("int"), "count", "share")
@@ -126,21 +131,21 @@ def psi_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     """PSI of each numeric feature per daily batch over equal-mass decile bins."""
-    ctx = context(spark, data_dir)
+    ctx = context(spark, data_dir, categorical=False)
     hist, groups, prep = _numeric_parts(ctx)
     return D.numeric_psi(D.psi_bins(hist, groups, prep, BATCH_KEYS), groups, BATCH_KEYS)
 
 
 def empirical_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric PSI with the baseline's own bin shares as expected values (no tied-decile inflation)."""
-    ctx = context(spark, data_dir, empirical=True)
+    ctx = context(spark, data_dir, empirical=True, categorical=False)
     hist, groups, prep = _numeric_parts(ctx)
     return D.numeric_psi(D.psi_bins(hist, groups, prep, BATCH_KEYS), groups, BATCH_KEYS)
 
 
 def out_of_range_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each daily batch's numeric values outside the baseline PSI edges."""
-    ctx = context(spark, data_dir)
+    ctx = context(spark, data_dir, categorical=False)
     hist, groups, prep = _numeric_parts(ctx)
     return D.out_of_range(hist, groups, prep, BATCH_KEYS)
 
@@ -151,18 +156,18 @@ def _categorical(ctx: DriftContext) -> DataFrame:
 
 def categorical_psi(spark: SparkSession, data_dir: str) -> DataFrame:
     """PSI of each categorical feature per daily batch, unseen categories expecting 0.0001."""
-    return _categorical(context(spark, data_dir)).select("batch_date", "feature", "psi")
+    return _categorical(context(spark, data_dir, numeric=False)).select("batch_date", "feature", "psi")
 
 
 def chi_square(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chi-square goodness of fit per daily batch and categorical feature, unseen values pooled."""
-    return _categorical(context(spark, data_dir)).select("batch_date", "feature", "n", "chi2_stat", "dof")
+    return _categorical(context(spark, data_dir, numeric=False)).select("batch_date", "feature", "n", "chi2_stat", "dof")
 
 
 def chi_square_p_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upper-tail p-value of each daily categorical chi-square statistic."""
     from shiftlens.functions.pvalues import chi2_sf
-    c = _categorical(context(spark, data_dir))
+    c = _categorical(context(spark, data_dir, numeric=False))
     return c.select("batch_date", "feature", "chi2_stat", "dof",
                     chi2_sf(F.col("chi2_stat"), F.col("dof")).alias("chi2_p_value"))
 
