@@ -56,7 +56,7 @@ def numeric_reference(profile: DataFrame, ref_keys: Sequence[str] = (), empirica
     return ref
 
 
-def _prepared_reference(ref: DataFrame, ref_keys: Sequence[str]) -> DataFrame:
+def prepared_reference(ref: DataFrame, ref_keys: Sequence[str]) -> DataFrame:
     """Add the distinct sorted points ``u``, the reference CDF at them and the sample size ``m``."""
     s = F.array_sort(F.filter(F.col("sample"), lambda v: v.isNotNull()))
     out = ref.withColumn("_s", s).withColumn("_u", F.array_distinct(F.col("_s")))
@@ -135,7 +135,7 @@ def numeric_histogram(batch: DataFrame, ref: DataFrame, cols: Sequence[str], key
     ``hist`` has the :func:`numeric_cells` with a value, ``groups`` the totals of every batch and
     reference feature, also where the batch column is entirely NULL.
     """
-    prep = _prepared_reference(ref, ref_keys)
+    prep = prepared_reference(ref, ref_keys)
     return _numeric_counts(materialize(numeric_cells(batch, prep, cols, keys, ref_keys)), prep, keys, ref_keys)
 
 
@@ -290,7 +290,7 @@ def score_batches(batch: DataFrame, num_ref: DataFrame | None, freqs: DataFrame
     """Every reference feature for every batch, with a verdict; see :func:`score_cells`."""
     numeric_part = categorical_part = None
     if num_ref is not None and numeric:
-        prep = _prepared_reference(num_ref, ref_keys)
+        prep = prepared_reference(num_ref, ref_keys)
         numeric_part = materialize(numeric_cells(batch, prep, numeric, keys, ref_keys)), prep
     if cat_features is not None and categorical:
         categorical_part = materialize(category_cells(batch, categorical, keys)), freqs, cat_features

@@ -10,7 +10,7 @@ Every job in :mod:`shiftlens.plans` starts from these selections:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftlens.functions.columns import encode_label, nan_as_null
@@ -56,11 +56,14 @@ def baseline(cur: DataFrame) -> DataFrame:
     return cur.where(F.col("applied_at") < F.lit(BASELINE_END).cast("timestamp_ntz"))
 
 
+def in_batches() -> Column:
+    """Whether an application was made in the monitored year."""
+    return (F.col("applied_at") >= F.lit(BATCH_START).cast("timestamp_ntz")) & (F.col("applied_at") < F.lit(BATCH_END).cast("timestamp_ntz"))
+
+
 def batches(cur: DataFrame) -> DataFrame:
     """2025 applications with their ``batch_date``."""
-    return (cur.where((F.col("applied_at") >= F.lit(BATCH_START).cast("timestamp_ntz"))
-                      & (F.col("applied_at") < F.lit(BATCH_END).cast("timestamp_ntz")))
-            .withColumn("batch_date", F.to_date("applied_at")))
+    return cur.where(in_batches()).withColumn("batch_date", F.to_date("applied_at"))
 
 
 def labelled(cur: DataFrame) -> DataFrame:

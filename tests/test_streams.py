@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shiftlens.plans import current, drift, loan
 from shiftlens.sources.tables import read_table
-from shiftlens.streaming.jobs import run_stream
+from shiftlens.streaming.jobs import run_stream, version_changes
 from shiftlens.streaming.tables import KeyedTable
 
 SCHEMA = "id string, version int, value double"
@@ -49,6 +49,23 @@ def test_stream_passes_each_key_once_over_restarts(spark, tmp_path):
     assert sorted((r.id, r.version) for r in spark.read.parquet(out).collect()) == [("a", 1), ("a", 2), ("b", 1)]
 
 
+def test_replaced_versions_are_taken_back_over_restarts(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+
+    def handle(batch, batch_id):
+        batch.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    runs = [[("a", 1, 1.0), ("a", 1, 1.0), ("b", 2, None)], [("a", 3, None), ("b", 1, 9.0), ("b", 2, None)], [("a", 2, 7.0), ("c", 1, 5.0)]]
+    for run, rows in enumerate(runs):
+        spark.createDataFrame(rows, SCHEMA).write.parquet(f"{landing}/{run}")
+        run_stream(spark, landing, spark.createDataFrame([], SCHEMA).schema, str(tmp_path / "checkpoint"), handle,
+                   prepare=lambda s: version_changes(s, "id", "version", ["value"]))
+    total = {}
+    for r in spark.read.parquet(out).collect():
+        total[r.version, r.value] = total.get((r.version, r.value), 0) + r.weight
+    assert {k: n for k, n in total.items() if n} == {(3, None): 1, (2, None): 1, (1, 5.0): 1}
+
+
 @pytest.mark.data
 def test_daily_loads_give_the_highest_revisions_of_the_log(spark, small_dir):
     merged = current.upsert_applications(spark, small_dir)
