@@ -76,10 +76,21 @@ def _spans(text: str, kind: str, rank: int, pattern: str, hint: str) -> Column:
 
 
 def _context(text: str, start: Column) -> Column:
-    """The two words before ``start`` in lower case, null if there are none."""
-    left = F.substring(text, F.greatest(start - 63, F.lit(1)), F.least(start, F.lit(64)))
-    words = F.regexp_extract(F.lower(left), r"(?:^|\s)(\S+\s+\S+)\s+[(\"']?$", 1)
-    return F.when(F.length(words) > 0, F.regexp_replace(words, r"\s+", " "))
+    """The two words before ``start`` in lower case, null if there are none.
+
+    They are looked for in the last characters first; longer words take a second look at all the text before.
+    """
+    def before(length: Column) -> Column:
+        part = F.substring(text, start - length + 1, length)
+        return F.when(length == start, F.concat(F.lit(" "), part)).otherwise(part)
+
+    def words(part: Column) -> Column:
+        return F.regexp_extract(part, r"\s(\S+\s+\S+)\s+[(\"']?\z", 1)
+
+    near = before(F.least(start, F.lit(64)))
+    cut = (start > 64) & near.rlike(r"\s[(\"']?\z") & (words(near) == "")
+    found = F.when(cut, words(before(start))).otherwise(words(near))
+    return F.when(F.length(found) > 0, F.regexp_replace(F.lower(found), r"\s+", " "))
 
 
 def find_mentions(docs: DataFrame) -> DataFrame:

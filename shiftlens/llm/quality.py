@@ -31,7 +31,7 @@ def base_metrics(docs: DataFrame) -> DataFrame:
     A window is hashed from its words' hashes. Only texts in which some hash occurs twice are then
     sorted by hash to find the repeated windows and the words that they cover.
     """
-    stripped = F.regexp_replace(text_of(), rf"^{SPACE}|{SPACE}$", "")
+    stripped = F.regexp_replace(text_of(), rf"\A{SPACE}|{SPACE}\z", "")
     words = F.when(F.length(stripped) > 0, F.split(stripped, SPACE)).otherwise(F.array().cast("array<string>"))
     lines = F.filter(F.split(text_of(), "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     parts = ", ".join(f"_hashes[i + {k}]" for k in range(WINDOW))

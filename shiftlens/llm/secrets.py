@@ -143,7 +143,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule], key: str = "doc_id", te
     span = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.string()), ("end", pa.int64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        patterns = [re.compile(r.pattern) for r in rules]
+        patterns = [re.compile(r.pattern, re.ASCII) for r in rules]  # either case of A to Z, and no letters that fold to them
         for batch in batches:
             data, offsets = text_buffer(batch.column(1))
             for i, j in slices(offsets, BLOCK_BYTES):
