@@ -80,6 +80,24 @@ def top_categories(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     return agg.select(*keys, "feature", "top_category", (100.0 * F.col("_top") / F.col("_n")).alias("top_pct"))
 
 
+def shift_summaries(scores: DataFrame, base_means: DataFrame, batch_means: DataFrame, tops: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One sentence per drifted feature: how its mean moved, or which category leads the batch.
+
+    ``keys, feature, base_mean, batch_mean, top_category, top_pct, summary``; means are null for categorical
+    features, the category for numeric ones.
+    """
+    shifts = mean_shifts(scores, base_means, batch_means, keys).select(*keys, "feature", "kind", "base_mean", "batch_mean")
+    numeric = F.col("kind") == "numerical"
+    rows = shifts.join(tops.select(*keys, "feature", "top_category", "top_pct"), [*keys, "feature"], "left")
+    base, batch = (F.coalesce(F.format_string("%.2f", c), F.lit("no value")) for c in ("base_mean", "batch_mean"))
+    moved = F.when(F.col("base_mean") == 0, "moved").when(F.col("batch_mean") > F.col("base_mean"), "increased").otherwise("decreased")
+    of_means = F.concat(F.lit("The mean of "), "feature", F.lit(" "), moved, F.lit(" from "), base, F.lit(" to "), batch, F.lit("."))
+    of_category = F.concat(F.lit("The most frequent value of "), "feature", F.lit(" is "), "top_category", F.lit(", with "),
+                           F.format_string("%.1f", "top_pct"), F.lit(" percent of the batch."))
+    return rows.select(*keys, "feature", "base_mean", "batch_mean", F.when(~numeric, F.col("top_category")).alias("top_category"),
+                       F.when(~numeric, F.col("top_pct")).alias("top_pct"), F.when(numeric, of_means).otherwise(of_category).alias("summary"))
+
+
 def ranked_shifts(scores: DataFrame, keys: Sequence[str], order: dict[str, int]) -> DataFrame:
     """``keys, rank, feature, kind, psi, ks_stat, ks_p_value`` of drifted features.
 

@@ -48,6 +48,20 @@ def roc_auc(df: DataFrame, keys: Sequence[str], score: str = "score", label: str
     return _auc_from_counts(rows, keys)
 
 
+def compare_predictors(df: DataFrame, predictors: dict[str, tuple[str, str]], keys: Sequence[str], label: str = "label") -> DataFrame:
+    """Quality of several predictors on the same rows: ``keys, predictor, rows, roc_auc`` and the rates.
+
+    ``predictors`` maps a name to its score and decision columns. A predictor without probabilities has its 0/1
+    decision for a score; its ROC-AUC then is the mean of its recalls on both classes.
+    """
+    each = df.select(*keys, label, F.inline(F.array(*[
+        F.struct(F.lit(name).alias("predictor"), F.col(score).cast("double").alias("score"), F.col(decision).cast("int").alias("predicted"))
+        for name, (score, decision) in predictors.items()])))
+    groups = [*keys, "predictor"]
+    counts = rates(confusion(each, groups, label)).join(roc_auc(each, groups, label=label), groups)
+    return counts.select(*groups, (F.col("positives") + F.col("negatives")).alias("rows"), "roc_auc", "precision", "recall", "f1_score", "accuracy")
+
+
 def _auc_from_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     agg = rows.groupBy(*keys).agg(
         F.sum("_pos").alias("positives"), F.sum("_neg").alias("negatives"),

@@ -73,6 +73,13 @@ def mean_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.mean_shifts(inv.scores, inv.ctx.profile, _batch_means(inv.ctx), KEYS)
 
 
+def shift_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One sentence per drifted feature of each daily batch, naming both means or the top category."""
+    inv = _scored(spark, data_dir)
+    tops = I.top_categories(category_counts(inv.ctx.batches, loan.CATEGORICAL, KEYS), KEYS)
+    return I.shift_summaries(inv.scores, inv.ctx.profile, _batch_means(inv.ctx), tops, KEYS)
+
+
 def top_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most frequent category of each categorical feature per daily batch, and its share."""
     b = loan.batches(loan.current(spark, data_dir))

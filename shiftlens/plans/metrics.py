@@ -81,6 +81,23 @@ SELECT model_version, threshold, tp, fp, tn, fn,
 FROM c
 """
 
+RULE_VS_MODEL_SQL = f"""
+WITH {SCORED_ROWS_CTE},
+p AS (SELECT model_version, 'model' AS predictor, label, score AS s, predicted AS d FROM scored
+      UNION ALL
+      SELECT model_version, 'rule', label, CAST(coalesce(Credit_History = 1, false) AS DOUBLE), CAST(coalesce(Credit_History = 1, false) AS INTEGER)
+      FROM scored JOIN cur USING (Loan_ID)),
+r AS (SELECT *, rank() OVER w + (count(*) OVER (PARTITION BY model_version, predictor, s) - 1) / 2.0 AS rk FROM p
+      WINDOW w AS (PARTITION BY model_version, predictor ORDER BY s)),
+c AS (SELECT model_version, predictor, count(*) AS n, sum(label) AS pos, n - pos AS neg, sum(CASE WHEN label = 1 THEN rk END) AS rs,
+             count_if(label = 1 AND d = 1) AS tp, count_if(label = 0 AND d = 1) AS fp, count_if(label = 0 AND d = 0) AS tn,
+             count_if(label = 1 AND d = 0) AS fn FROM r GROUP BY ALL)
+SELECT model_version, predictor, n AS rows, CASE WHEN pos > 0 AND neg > 0 THEN (rs - pos * (pos + 1) / 2.0) / (pos * neg) END AS roc_auc,
+       CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0.0 END AS precision, CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0.0 END AS recall,
+       CASE WHEN 2 * tp + fp + fn > 0 THEN 2 * tp / (2 * tp + fp + fn) ELSE 0.0 END AS f1_score, (tp + tn) / n AS accuracy
+FROM c
+"""
+
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per request_id: retried requests are logged as identical rows and count once."""
@@ -117,6 +134,13 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.roc_auc(scored_rows(spark, data_dir), ["model_version"])
 
 
+def rule_vs_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each deployed model beside the plain rule that approves whoever meets the credit-history guidelines."""
+    history = loan.current(spark, data_dir).select(loan.ID, F.coalesce((F.col("Credit_History") == 1).cast("int"), F.lit(0)).alias("rule"))
+    rows = scored_rows(spark, data_dir).join(history, loan.ID)
+    return M.compare_predictors(rows, {"model": ("score", "predicted"), "rule": ("rule", "rule")}, ["model_version"])
+
+
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each registered model's measured ROC-AUC meets its promotion gate (missing AUC counts as 0)."""
     auc = M.roc_auc(scored_rows(spark, data_dir), ["model_version"])

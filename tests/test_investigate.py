@@ -62,3 +62,13 @@ def test_source_column_longest_match(spark):
     cols = ["Property", "Property_Area", "Credit_History"]
     assert [r.s for r in df.select(I.source_column(F.col("f"), cols).alias("s")).collect()] == [
         "Property_Area", "Credit_History", "feature_3"]
+
+
+def test_summaries_name_means_or_top_category(spark, scores):
+    base = spark.createDataFrame([("income", 1234567.891)], "feature string, mean double")
+    batch = spark.createDataFrame([("d", "income", 2.5)], "b string, feature string, mean double")
+    tops = spark.createDataFrame([("d", "home_ownership", "RENT, é", 66.66)], "b string, feature string, top_category string, top_pct double")
+    got = {r.feature: r for r in I.shift_summaries(scores, base, batch, tops, ["b"]).collect()}
+    assert set(got) == {"income", "home_ownership"}
+    assert got["income"].summary == "The mean of income decreased from 1234567.89 to 2.50." and got["income"].top_category is None
+    assert got["home_ownership"].summary == "The most frequent value of home_ownership is RENT, é, with 66.7 percent of the batch."

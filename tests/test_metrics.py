@@ -76,3 +76,12 @@ def test_threshold_sweep_is_monotone_and_exact(scored):
     assert all(a >= b for a, b in zip(flagged, flagged[1:]))
     t, tp, fp = out[9]
     assert tp == sum(1 for k, y, s in rows if k == "a" and y == 1 and s >= t)
+
+
+def test_predictor_without_probabilities_scores_the_mean_of_its_recalls(spark):
+    rows = [("m", i % 3 != 0, i / 50, i % 4 != 0) for i in range(50)]
+    df = spark.createDataFrame(rows, "k string, y boolean, s double, r boolean").selectExpr("k", "int(y) AS label", "s", "int(s >= 0.4) AS p", "int(r) AS r")
+    got = {r.predictor: r for r in M.compare_predictors(df, {"model": ("s", "p"), "rule": ("r", "r")}, ["k"]).collect()}
+    recalls = [sum(r == want for _, y, _, r in rows if y == want) / sum(y == want for _, y, _, _ in rows) for want in (True, False)]
+    assert got["rule"].roc_auc == pytest.approx(sum(recalls) / 2) and got["rule"].recall == pytest.approx(recalls[0])
+    assert {r.rows for r in got.values()} == {50}

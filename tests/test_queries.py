@@ -23,6 +23,7 @@ CASES = [
     ("confusion_matrix", metrics.confusion_matrix, metrics.CONFUSION_MATRIX_SQL, ["model_version"]),
     ("classification_metrics", metrics.classification_metrics, metrics.CLASSIFICATION_METRICS_SQL, ["model_version"]),
     ("roc_auc", metrics.roc_auc, metrics.ROC_AUC_SQL, ["model_version"]),
+    ("rule_vs_model", metrics.rule_vs_model, metrics.RULE_VS_MODEL_SQL, ["model_version", "predictor"]),
     ("predict_threshold", metrics.predict_threshold, metrics.PREDICT_THRESHOLD_SQL, ["request_id"]),
     ("prediction_table", metrics.prediction_table, metrics.PREDICTION_TABLE_SQL, ["request_id"]),
     ("threshold_sweep", metrics.threshold_sweep, metrics.THRESHOLD_SWEEP_SQL, ["model_version", "threshold"]),
