@@ -1,14 +1,14 @@
 """Feature preparation fitted on one table and applied to any: median / mode fill, z-score, one-hot.
 
-The fitted state is a small table, one row per feature:
+The fitted state is a table with one row per feature:
 ``feature, ordinal, kind, fill_num, fill_cat, mean, scale, categories``. Fitting runs a few
-aggregations over the fit rows; applying is a single projection with the state as literals,
-so it never shuffles.
+aggregations over the fit rows. Fills and scales are applied as literals. Categories never reach the
+driver or the plan: they stay a table, and rows find the place of theirs by a join, which is a broadcast
+for dictionaries of up to ``BROADCAST_CATEGORIES``.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 
 from shiftlens.operators.profile import category_counts, to_long
 from shiftlens.operators.ranks import exact_quantiles
+from shiftlens.session import materialize
 
+#: Larger vocabularies are joined by a shuffle.
+BROADCAST_CATEGORIES = 100_000
 STATE_SCHEMA = ("feature string, ordinal int, kind string, fill_num double, fill_cat string, mean double, "
                 "scale double, categories array<string>")
 
@@ -28,41 +31,29 @@ def median_fills(df: DataFrame, cols: Sequence[str]) -> dict[str, float]:
     return {r["feature"]: r["q"][0] for r in q.collect()}
 
 
-def mode_fills(df: DataFrame, cols: Sequence[str], vocabulary: bool = True) -> tuple[dict[str, str], dict[str, list[str]]]:
-    """Most frequent non-null value per column (ties to the smallest) and, if asked for, the sorted vocabulary.
-
-    One-hot arrays have an element per category, so a vocabulary fits wherever one encoded row does.
-    """
-    counts = category_counts(df, cols)
+def mode_fills(counts: DataFrame) -> dict[str, str]:
+    """Most frequent category per feature of a table of category counts; ties go to the smallest."""
     best = F.min(F.struct((-F.col("count")).alias("count"), "category")).alias("best")
-    words = F.array_sort(F.collect_set("category")) if vocabulary else F.lit(None).cast("array<string>")
-    rows = counts.groupBy("feature").agg(best, words.alias("categories")).collect()
-    return {r["feature"]: r["best"]["category"] for r in rows}, {r["feature"]: r["categories"] for r in rows}
-
-
-def _indicators(value: Column, categories: list[str]) -> Column:
-    """1.0 at the place of ``value`` among ``categories``, else 0.0; the list enters the plan as one constant."""
-    known = F.from_json(F.lit(json.dumps(categories)), "array<string>")
-    return F.transform(known, lambda c: (c == value).cast("double"))
+    return {r["feature"]: r["best"]["category"] for r in counts.groupBy("feature").agg(best).collect()}
 
 
 @dataclass
 class FittedPreprocessor:
     """Fitted state plus the projection that applies it."""
     state: DataFrame
+    _rows: list | None = None
 
     def rows(self) -> list:
-        return sorted(self.state.collect(), key=lambda r: r["ordinal"])
+        """The state without its categories, of which it has the number: ``width``."""
+        if self._rows is None:
+            known = [c for c in self.state.columns if c != "categories"]
+            self._rows = sorted(self.state.select(*known, F.size("categories").alias("width")).collect(), key=lambda r: r["ordinal"])
+        return self._rows
 
     def feature_names(self) -> list[str]:
-        """Model inputs: numerics, then ``<column>_<category>`` for every category."""
-        names = []
-        for r in self.rows():
-            if r["kind"] == "numerical":
-                names.append(r["feature"])
-            else:
-                names.extend(f"{r['feature']}_{c}" for c in r["categories"])
-        return names
+        """Model inputs: numerics, then ``<column>_<category>`` for every category; as long as a model's input."""
+        named = self.state.select("ordinal", "feature", F.explode_outer("categories").alias("category")).orderBy("ordinal", "category")
+        return [r["feature"] if r["category"] is None else f"{r['feature']}_{r['category']}" for r in named.collect()]
 
     def filled(self, df: DataFrame) -> dict[str, Column]:
         out = {}
@@ -77,21 +68,29 @@ class FittedPreprocessor:
         return {r["feature"]: (fills[r["feature"]] - F.lit(r["mean"])) / F.lit(r["scale"])
                 for r in self.rows() if r["kind"] == "numerical"}
 
-    def one_hot(self, df: DataFrame) -> dict[str, Column]:
+    def with_places(self, df: DataFrame) -> DataFrame:
+        """Add ``_place_<feature>``: where a row's category stands in the feature's vocabulary, null if it is new."""
         fills = self.filled(df)
-        return {r["feature"]: _indicators(fills[r["feature"]], r["categories"] or [])
-                for r in self.rows() if r["kind"] == "categorical"}
-
-    def vector(self, df: DataFrame) -> Column:
-        """``features array<double>``: scaled numerics, then each one-hot block, in state order."""
-        scaled, hot = self.scaled(df), self.one_hot(df)
-        parts = []
         for r in self.rows():
-            parts.append(F.array(scaled[r["feature"]]) if r["kind"] == "numerical" else hot[r["feature"]])
-        return F.concat(*parts) if parts else F.array().cast("array<double>")
+            if r["kind"] == "categorical":
+                name = r["feature"]
+                words = self.state.where(F.col("feature") == name).select(F.posexplode("categories").alias(f"_place_{name}", "_category"))
+                words = F.broadcast(words) if r["width"] <= BROADCAST_CATEGORIES else words
+                df = df.withColumn("_value", fills[name]).join(words, F.col("_value") == F.col("_category"), "left").drop("_value", "_category")
+        return df
+
+    def one_hot(self) -> dict[str, Column]:
+        """Per categorical feature 1.0 at the place of the row's category, else 0.0; for rows :meth:`with_places`."""
+        def block(place: Column, width: int) -> Column:
+            return F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda i: i.eqNullSafe(place).cast("double"))
+
+        return {r["feature"]: block(F.col(f"_place_{r['feature']}"), r["width"]) for r in self.rows() if r["kind"] == "categorical"}
 
     def transform(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        return df.select(*keep, self.vector(df).alias("features"))
+        """``keep`` and ``features array<double>``: scaled numerics, then each one-hot block, in state order."""
+        scaled, hot = self.scaled(df), self.one_hot()
+        parts = [F.array(scaled[r["feature"]]) if r["kind"] == "numerical" else hot[r["feature"]] for r in self.rows()]
+        return self.with_places(df).select(*keep, (F.concat(*parts) if parts else F.array().cast("array<double>")).alias("features"))
 
     def save(self, path: str) -> None:
         self.state.write.mode("overwrite").parquet(path)
@@ -119,7 +118,8 @@ class Preprocessor:
     def fit(self, df: DataFrame) -> FittedPreprocessor:
         spark = df.sparkSession
         medians = median_fills(df, self.numeric) if self.numeric else {}
-        modes, vocab = mode_fills(df, self.categorical, self.vocabulary) if self.categorical else ({}, {})
+        counts = materialize(category_counts(df, self.categorical)) if self.categorical else None
+        modes = mode_fills(counts) if self.categorical else {}
         num = [c for c in self.numeric if medians.get(c) is not None]
         rows = []
         if num:
@@ -129,12 +129,16 @@ class Preprocessor:
                            for c, x in filled.items()]).first().asDict()
             for c in num:
                 sd = var[c] ** 0.5 if var[c] is not None else 0.0
-                rows.append((c, "numerical", medians[c], None, means[c], sd if sd != 0 else 1.0, None))
+                rows.append((c, "numerical", medians[c], None, means[c], sd if sd != 0 else 1.0))
         for c in self.categorical:
             if c in modes:
-                rows.append((c, "categorical", None, modes[c], None, None, vocab[c]))
-        state = spark.createDataFrame(
-            [(f, i, k, fn, fc, m, s, cats) for i, (f, k, fn, fc, m, s, cats) in enumerate(rows)], STATE_SCHEMA)
+                rows.append((c, "categorical", None, modes[c], None, None))
+        state = spark.createDataFrame([(f, i, *rest) for i, (f, *rest) in enumerate(rows)], STATE_SCHEMA.removesuffix(", categories array<string>"))
+        if modes and self.vocabulary:
+            state = state.join(counts.groupBy("feature").agg(F.array_sort(F.collect_list("category")).alias("categories")), "feature", "left")
+        else:
+            state = state.withColumn("categories", F.lit(None).cast("array<string>"))
+        state = materialize(state)
         self.fitted = FittedPreprocessor(state)
         return self.fitted
 

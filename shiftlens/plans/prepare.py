@@ -44,8 +44,9 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per current application and categorical feature with its one-hot vector."""
     cur = loan.current_table(spark, data_dir)
-    hot = fitted_on_baseline(cur, numeric=[]).one_hot(cur)
-    return cur.select(loan.ID, F.inline(F.array(*[
+    fitted = fitted_on_baseline(cur, numeric=[])
+    hot = fitted.one_hot()
+    return fitted.with_places(cur).select(loan.ID, F.inline(F.array(*[
         F.struct(F.lit(c).alias("feature"), hot[c].alias("onehot")) for c in loan.CATEGORICAL if c in hot])))
 
 

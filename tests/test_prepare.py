@@ -40,6 +40,14 @@ def test_unseen_category_is_all_zeros_and_transform_needs_fit(spark):
     assert [r.features for r in p.transform(new).collect()] == [[0.0, 0.0], [0.0, 1.0]]
 
 
+def test_a_million_categories_stay_a_table(spark):
+    df = spark.range(1_000_000).select(F.format_string("c%07d", "id").alias("c"))
+    fitted = Preprocessor([], ["c"]).fit(df)
+    assert [r.width for r in fitted.rows()] == [1_000_000] and fitted.rows()[0]["fill_cat"] == "c0000000"
+    some = spark.createDataFrame([("c0000007",), ("c0999999",), ("new",), (None,)], "c string")
+    assert {r.c: r._place_c for r in fitted.with_places(some).collect()} == {"c0000007": 7, "c0999999": 999_999, "new": None, None: 0}
+
+
 def test_fitted_statistics_come_from_fit_rows_only(spark):
     train = spark.createDataFrame([(1.0,), (2.0,), (3.0,)], "x double")
     everything = train.union(spark.createDataFrame([(1000000.0,)], "x double"))
