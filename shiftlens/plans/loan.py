@@ -28,6 +28,8 @@ REQUIRED = ["ApplicantIncome", "LoanAmount", "Credit_History"]
 BASELINE_END = "2025-01-01"
 BATCH_START = "2025-01-01"
 BATCH_END = "2026-01-01"
+# first day, and the day after the last, of the applications that a model is retrained on after the drift of 2025
+RETRAINING_WINDOW = ("2025-07-01", "2025-10-01")
 SEED = 42
 # model whose importances weigh drift in investigations
 DEPLOYED_MODEL = "v2.0"

@@ -28,3 +28,20 @@ def test_data_version_follows_the_files(spark, tmp_path):
     assert data_version(spark, path) == before
     spark.range(5).write.mode("append").parquet(path)
     assert data_version(spark, path) != before
+
+
+@pytest.mark.data
+def test_a_retrained_model_takes_over_only_if_it_passes(spark, small_dir, monkeypatch):
+    before = models.promoted(spark, small_dir)
+    monkeypatch.setattr(models, "MIN_ROC_AUC", 1.01)
+    challenger, champion = models.retrain_on_recent(spark, small_dir).orderBy("role").collect()
+    assert models.promoted(spark, small_dir) == before
+    assert champion.test_rows == challenger.test_rows == 125 and (champion.window_rows, challenger.window_rows) == (665, 209)
+    assert not champion.is_valid and not challenger.is_valid and challenger.log_loss < champion.log_loss
+    monkeypatch.setattr(models, "MIN_ROC_AUC", 0.0)
+    assert models.retrain_on_recent(spark, small_dir).where("is_valid").count() == 2
+    version = models.promoted(spark, small_dir)
+    assert version != before and path_exists(spark, f"{version}/baseline/profile/_SUCCESS")
+    assert spark.read.parquet(f"{version}/baseline/profile").first().num_samples == 177  # 209 without its validation rows
+    models.evaluate_and_promote(spark, small_dir)
+    assert models.promoted(spark, small_dir) == models._registry(spark, small_dir)
