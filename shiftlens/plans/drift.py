@@ -6,6 +6,7 @@ hundred numbers per feature) and broadcast. Batches are scanned once per job.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -225,15 +226,17 @@ def approx_numeric_psi(spark: SparkSession, data_dir: str) -> DataFrame:
         "batch_date", "feature", "edges", "psi")
 
 
-def drift_vs_stored_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each 2025 month scored against every usable stored baseline document.
+def drift_vs_stored_baseline(spark: SparkSession, data_dir: str, baseline_ids: Sequence[str] | None = None) -> DataFrame:
+    """Each 2025 month scored against every usable stored baseline document, or against those of ``baseline_ids``.
 
-    Documents that do not parse or have no features are skipped, as are their features that
-    the applications table lacks. A profile without a type is numerical.
+    Documents that do not parse or have no features are skipped, but an error if they were asked for.
+    Features that the applications table lacks are skipped. A profile without a type is numerical.
     """
+    docs = read_table(spark, data_dir, "baseline_docs")
+    if baseline_ids is not None:
+        docs = stored.strict_documents(docs, baseline_ids)
     cur = loan.current_table(spark, data_dir)
     b = loan.batches(cur).withColumn("month", F.trunc("batch_date", "month"))
-    docs = read_table(spark, data_dir, "baseline_docs")
     columns = set(cur.columns)
     feats = materialize(stored.strict_profiles(docs).select("baseline_id", "feature", "kind"))
     rows = feats.collect()

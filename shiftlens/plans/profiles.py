@@ -187,7 +187,7 @@ def baseline_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored baseline documents as a per-feature profile table; unusable documents are recorded.
 
     Stores the profile table and the category frequency table as Parquet and returns the
-    profile table read back. Detection jobs load only documents with status ``ok``.
+    profile table read back. Detection against chosen documents fails if one of them is unusable.
     """
     docs = read_table(spark, data_dir, "baseline_docs")
     out = job_dir(spark, "baseline_store")
@@ -204,12 +204,3 @@ def stored_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 def reference_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each stored numeric profile, the points KS tests compare batches against."""
     return stored.reference_samples(read_table(spark, data_dir, "baseline_docs"))
-
-
-def load_strict_baseline(profiles: DataFrame) -> DataFrame:
-    """Profiles fit for detection; fails when any document is invalid or has no features."""
-    bad = profiles.where(F.col("status") != "ok").select("baseline_id", "status").limit(20).collect()
-    if bad:
-        raise ValueError("unusable baseline documents: " + ", ".join(f"{r[0]} ({r[1]})" for r in bad))
-    return profiles
-
