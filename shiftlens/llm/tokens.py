@@ -3,7 +3,8 @@
 Byte-pair encoding has a property that makes prefixes cheap: a token sequence is the encoding of its
 text exactly when every two neighbouring tokens encode to themselves. So each prefix of a word ends
 in one determined token, and its count is one more than that of the prefix before this token. Words
-are encoded apart, so the count at a word's end is the one before it plus the word's own.
+are encoded apart, so the count at a word's end is the one before it plus the word's own. A word's own
+count needs only those of its prefixes that a last token may follow; a cut inside the word needs all.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 #: Words whose counts a worker keeps before it starts afresh.
 MAX_STORED_WORDS = 1_000_000
 ROWS_AT_ONCE = 256
+#: Bytes of a word up to which its prefixes are looked up from the end; in longer words they are all filled in from the start.
+SHORT_WORD = 200
 
 
 def _byte_letters() -> dict[int, str]:
@@ -40,7 +43,7 @@ def _byte_letters() -> dict[int, str]:
 class PrefixCounter(dict):
     """Maps a word to its token count, computed once for all texts that contain it.
 
-    Counts at word ends add up to those of the text's prefixes; ``prefix_counts`` has the counts inside
+    Counts at word ends add up to those of the text's prefixes; ``prefix_counts`` has all counts inside
     a word, which only a cut in that word needs.
     """
 
@@ -52,7 +55,9 @@ class PrefixCounter(dict):
             raise ValueError("prefix counts need a byte-level BPE tokenizer without normalizer or prefix space")
         self.model = Tokenizer.from_str(specification.decode()).model
         self.vocabulary = frozenset(data["model"]["vocab"])
-        self.longest = max(map(len, self.vocabulary))
+        self.longest: dict[str, int] = {}  # token by its last letter
+        for token in self.vocabulary:
+            self.longest[token[-1:]] = max(len(token), self.longest.get(token[-1:], 0))
         self.words = regex.compile(WORD_PATTERN)
         self.special = [t["content"] for t in data["added_tokens"]]
         self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
@@ -60,7 +65,11 @@ class PrefixCounter(dict):
         self.pairs: dict[tuple[str, str], bool] = {}
 
     def __missing__(self, word: str) -> int:
-        total = 1 if word in self.special else len(self.model.tokenize(self._symbols(word)))
+        if word in self.special:
+            total = 1
+        else:
+            symbols = self._symbols(word)
+            total = self._ending(symbols, len(symbols), {})[1] if len(symbols) <= SHORT_WORD else self.prefix_counts(word)[-1]
         self[word] = total
         return total
 
@@ -75,20 +84,25 @@ class PrefixCounter(dict):
             self.pairs[left, right] = known
         return known
 
+    def _ending(self, symbols: str, end: int, table: dict[int, tuple[str, int]]) -> tuple[str, int]:
+        """Last token and token count of the first ``end`` symbols; ``table`` keeps those of the prefixes looked up."""
+        if end in table:
+            return table[end]
+        for start in range(max(0, end - self.longest.get(symbols[end - 1], 0)), end):
+            token = symbols[start:end]
+            if token in self.vocabulary:
+                last, count = self._ending(symbols, start, table) if start else ("", 0)
+                if not start or self._stay_apart(last, token):
+                    table[end] = token, count + 1
+                    return table[end]
+        raise ValueError(f"the vocabulary has no token for the end of {symbols[:end]!r}")
+
     def prefix_counts(self, word: str) -> list[int]:
         """Token counts of the word's byte prefixes, from none to all of its bytes."""
         if word in self.special:  # cut anywhere, its letters are ordinary text
             return [*(self.count(word[:n]) for n in range(len(word))), 1]
-        symbols = self._symbols(word)
-        last, count = [""], [0]
-        for end in range(1, len(symbols) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = symbols[start:end]
-                if token in self.vocabulary and (start == 0 or self._stay_apart(last[start], token)):
-                    last.append(token)
-                    count.append(count[start] + 1)
-                    break
-        return count
+        symbols, table = self._symbols(word), {}
+        return [0, *(self._ending(symbols, end, table)[1] for end in range(1, len(symbols) + 1))]
 
     def split(self, text: str) -> list[str]:
         """The words of a text, special tokens among them as words of their own."""
