@@ -121,3 +121,11 @@ def test_incident_lists_drifted_features_in_baseline_order(spark):
     inc = {r.b: r for r in D.incidents(scores, batch, ["b"], {"z": 0, "m": 1, "a": 2}, id_from=F.col("b")).collect()}
     assert inc["d"].drifted_features == ["z", "a"] and inc["d"].batch_sample_size == 2
     assert inc["e"].drifted_features == [] and not inc["e"].has_drift and inc["e"].incident_id == "inc_e"
+
+
+def test_a_filter_on_p_values_leaves_their_work_spread_over_tasks(spark):
+    sizes = spark.range(40).select("id", F.lit(0.3).alias("ks_stat"), F.lit(101).alias("m"), (F.col("id") + 5).alias("n"))
+    drifted = D.with_ks_pvalue(sizes).where("ks_p_value < 0.05")
+    assert 0 < drifted.count() < 40
+    # Moved before the repartition, the filter would take the Python step with it.
+    assert "ks_pvalue_udf" not in drifted._jdf.queryExecution().optimizedPlan().toString()
