@@ -3,6 +3,8 @@ from pyspark.sql import functions as F
 
 from shiftlens.operators.prepare import Preprocessor
 from shiftlens.operators.split import assign_splits, largest_remainder, split_sizes
+from shiftlens.plans import loan
+from shiftlens.plans.prepare import ingest
 
 
 def test_split_sizes():
@@ -81,3 +83,22 @@ def test_one_row_class_is_an_error(spark):
     df = spark.createDataFrame([("a", 0), ("b", 0), ("c", 1)], "id string, label int")
     with pytest.raises(ValueError):
         assign_splits(df, "id", "label")
+
+
+def test_ingestion_reads_the_log_once(spark, monkeypatch, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            read.add(len(frame))
+            yield frame
+
+    # Made-up applications, every third declined.
+    kinds = [F.lit("x").alias(c) for c in loan.CATEGORICAL]
+    log = spark.range(60).select(F.col("id").cast("string").alias(loan.ID), *[F.col("id").cast("double").alias(c) for c in loan.NUMERIC], *kinds,
+                                 F.when(F.col("id") % 3 == 0, "N").otherwise("Y").alias(loan.LABEL), F.lit(1).alias(loan.VERSION),
+                                 F.lit("2024-05-01").cast("timestamp_ntz").alias("applied_at"))
+    monkeypatch.setattr(loan, "applications", lambda *_: log.mapInPandas(counted, log.schema))
+    data, fitted, _ = ingest(spark, "", str(tmp_path))
+    assert {r["split"]: r["count"] for r in data.groupBy("split").count().collect()} == {"train": 42, "val": 9, "test": 9}
+    assert len(fitted.feature_names()) == len(loan.FEATURES) and read.value == 60
